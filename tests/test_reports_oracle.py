@@ -1,0 +1,65 @@
+"""The survey reports against independent DuckDB SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from fuelstat.plans import market, quality, reports, stations, storage
+from fuelstat.plans import reports_sql as sql
+from tests.oracle import assert_same_rows
+
+CASES = {
+    "raw_row_count": (reports.raw_row_count, sql.RAW_ROW_COUNT_SQL),
+    "raw_product_counts": (reports.raw_product_counts, sql.RAW_PRODUCT_COUNTS_SQL),
+    "retail_product_counts": (reports.retail_product_counts, sql.RETAIL_PRODUCT_COUNTS_SQL),
+    "distribution_product_counts": (
+        reports.distribution_product_counts,
+        sql.DISTRIBUTION_PRODUCT_COUNTS_SQL,
+    ),
+    "stations_per_brand": (reports.stations_per_brand, sql.STATIONS_PER_BRAND_SQL),
+    "retail_price_ranking": (reports.retail_price_ranking, sql.RETAIL_PRICE_RANKING_SQL),
+    "distribution_price_ranking": (
+        reports.distribution_price_ranking,
+        sql.DISTRIBUTION_PRICE_RANKING_SQL,
+    ),
+    "markup_ranking": (reports.markup_ranking, sql.MARKUP_RANKING_SQL),
+    "ethanol_parity": (reports.ethanol_parity, sql.ETHANOL_PARITY_SQL),
+    "ethanol_advantage": (reports.ethanol_advantage, sql.ETHANOL_ADVANTAGE_SQL),
+    "retail_monthly_means": (storage.retail_monthly_means, sql.RETAIL_MONTHLY_MEANS_SQL),
+    "distribution_monthly_means": (
+        storage.distribution_monthly_means,
+        sql.DISTRIBUTION_MONTHLY_MEANS_SQL,
+    ),
+    "markup_history": (market.markup_history, sql.MARKUP_HISTORY_SQL),
+    "ethanol_parity_history": (market.ethanol_parity_history, sql.ETHANOL_PARITY_HISTORY_SQL),
+    "national_monthly_means": (market.national_monthly_means, sql.NATIONAL_MONTHLY_MEANS_SQL),
+    "surveyed_stations_by_month": (
+        stations.surveyed_stations_by_month,
+        sql.SURVEYED_STATIONS_BY_MONTH_SQL,
+    ),
+    "stations_per_brand_by_state": (
+        stations.stations_per_brand_by_state,
+        sql.STATIONS_PER_BRAND_BY_STATE_SQL,
+    ),
+    "cleaning_row_audit": (quality.cleaning_row_audit, sql.CLEANING_ROW_AUDIT_SQL),
+    "purchase_price_coverage": (
+        quality.purchase_price_coverage,
+        sql.PURCHASE_PRICE_COVERAGE_SQL,
+    ),
+    "dedupe_retail_lines": (quality.dedupe_retail_lines, sql.DEDUPE_RETAIL_LINES_SQL),
+    "station_latest_price": (stations.station_latest_price, sql.STATION_LATEST_PRICE_SQL),
+    "clean_distribution": (storage.clean_distribution, sql.CLEAN_DISTRIBUTION_ROWS_SQL),
+    "late_rows_report": (quality.late_rows_report, sql.LATE_ROWS_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, name):
+    job, reference = CASES[name]
+    assert_same_rows(job(spark, sf001), sf001, reference)
+
+
+@pytest.mark.parametrize("name", ["retail_monthly_means", "markup_history", "cleaning_row_audit"])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    job, reference = CASES[name]
+    assert_same_rows(job(spark, odd), odd, reference)
