@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fuelstat.functions.parsing import GASOLINE
 from fuelstat.functions.stats import count_ratio, exact_mean, exact_ratio, widen
 from fuelstat.functions.taxid import company_root, tax_id_digits, tax_id_is_valid
+from fuelstat.operators.components import connected_components
 from fuelstat.plans import inputs
 from fuelstat.schemas import RATIO_TYPE
 from fuelstat.sources import raw
@@ -244,3 +245,32 @@ def company_networks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("bandeira").alias("bandeiras"),
         F.count(F.lit(1)).alias("linhas"),
     )
+
+
+def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group tax-id spellings and records at one address into physical stations.
+
+    Two tax ids are linked when their 14 digits are equal, or when rows of
+    both share the same full address (state, municipality, street, number
+    other than ``S/N``, postcode). Groups are connected components of these
+    links; each is named by its smallest tax-id text.
+    """
+    rows = raw.retail_raw(spark, data_dir).where(F.col("cnpj_revenda").isNotNull())
+    digits = tax_id_digits("cnpj_revenda")
+    by_digits = rows.where(F.length(digits) == 14).select(
+        "cnpj_revenda", F.concat(F.lit("D|"), digits).alias("key")
+    )
+    address = ("estado", "municipio", "endereco_rua", "endereco_numero", "endereco_cep")
+    by_address = rows.where(
+        _non_null(*address) & (F.col("endereco_numero") != "S/N")
+    ).select(
+        "cnpj_revenda",
+        F.concat(F.lit("A|"), F.to_json(F.array(*[F.col(c) for c in address]))).alias("key"),
+    )
+    itself = rows.select("cnpj_revenda", F.concat(F.lit("N|"), F.col("cnpj_revenda")).alias("key"))
+    memberships = by_digits.unionByName(by_address).unionByName(itself)
+    groups = connected_components(memberships, node="cnpj_revenda", key="key")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
+    return groups.join(sizes, "component").select(
+        "cnpj_revenda", F.col("component").alias("grupo"), "tamanho"
+    )
