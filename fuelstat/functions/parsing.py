@@ -30,13 +30,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_survey_date_text(data) -> Column:
+    """True when the text is exactly ``dd/MM/yyyy`` (two, two and four digits)."""
+    return _col(data).rlike(SURVEY_DATE_PATTERN)
+
+
 def month_key(data) -> Column:
     """``dd/MM/yyyy`` becomes ``yyyy-MM``; any other text passes through.
 
     The month comes from the text, not from the parsed date, so an impossible
-    day such as ``31/02/2023`` still counts in ``2023-02``.
+    day such as ``31/02/2023`` still counts in ``2023-02``. The pattern test
+    is shared with :func:`survey_date` by subexpression elimination, and the
+    rewrite uses fixed positions instead of a regex replacement.
     """
-    return F.regexp_replace(_col(data), SURVEY_DATE_PATTERN, "$3-$2")
+    d = _col(data)
+    rewritten = F.concat(F.substring(d, 7, 4), F.lit("-"), F.substring(d, 4, 2))
+    return F.when(is_survey_date_text(d), rewritten).otherwise(d)
 
 
 def survey_date(data) -> Column:
@@ -44,8 +53,11 @@ def survey_date(data) -> Column:
 
     Impossible dates and any other text give NULL.
     """
-    iso = F.regexp_replace(_col(data), SURVEY_DATE_PATTERN, "$3-$2-$1")
-    return iso.try_cast(T.DateType())
+    d = _col(data)
+    iso = F.concat(
+        F.substring(d, 7, 4), F.lit("-"), F.substring(d, 4, 2), F.lit("-"), F.substring(d, 1, 2)
+    )
+    return F.when(is_survey_date_text(d), iso).otherwise(d).try_cast(T.DateType())
 
 
 def comma_decimal(text, dtype: T.DecimalType) -> Column:

@@ -28,7 +28,6 @@ from fuelstat.schemas import (
     RETAIL_SURVEY_COLUMNS,
     SOURCE_FILE,
 )
-from fuelstat.session import broadcast_if_small
 
 # The seven retail products of the survey, as labelled in the files.
 RETAIL_PRODUCTS = (
@@ -123,24 +122,20 @@ def recode_names(
     """Replace wholesale product, region and state names by their retail codes.
 
     Matching is exact; any other name, including case, accent or spacing
-    variants, becomes NULL. The dictionaries are broadcast after a size check,
-    so the large side is never shuffled.
+    variants, becomes NULL. The dictionaries are small files, so the
+    optimiser's size estimate (and adaptive execution's runtime size) makes
+    these broadcast joins and the large side is never shuffled; a dictionary
+    beyond the broadcast threshold would fall back to a shuffle join.
     """
-    products = broadcast_if_small(
-        product_codes.select(
-            F.col("nome_distribuicao").alias("_produto_nome"),
-            F.col("produto").alias("_produto_code"),
-        )
+    products = product_codes.select(
+        F.col("nome_distribuicao").alias("_produto_nome"),
+        F.col("produto").alias("_produto_code"),
     )
-    states = broadcast_if_small(
-        state_codes.select(
-            F.col("estado_nome").alias("_estado_nome"), F.col("estado").alias("_estado_code")
-        )
+    states = state_codes.select(
+        F.col("estado_nome").alias("_estado_nome"), F.col("estado").alias("_estado_code")
     )
-    regions = broadcast_if_small(
-        _region_codes(state_codes).select(
-            F.col("regiao_nome").alias("_regiao_nome"), F.col("regiao_code").alias("_regiao_code")
-        )
+    regions = _region_codes(state_codes).select(
+        F.col("regiao_nome").alias("_regiao_nome"), F.col("regiao_code").alias("_regiao_code")
     )
     out = (
         df.join(products, F.col("produto") == F.col("_produto_nome"), "left")

@@ -121,10 +121,12 @@ class Warehouse:
         self._insert(df, table, overwrite=True)
 
     def _clustered(self, df: DataFrame) -> DataFrame:
-        # One task holds whole (product, month) groups, so each task writes
-        # few files and each bucket file comes from few tasks; a hot product
-        # is still spread over its months.
-        return df.repartition("produto", "mes")
+        # Route each (product, bucket) to one write task, so each bucket of a
+        # partition is one file. The rebalance is adaptive: a (product,
+        # bucket) larger than the advisory partition size is split across
+        # tasks, so a hot product never lands in a single task.
+        bucket = F.pmod(F.hash("mes"), F.lit(self.buckets))
+        return df.withColumn("_bucket", bucket).hint("rebalance", "produto", "_bucket")
 
     def write_retail(self, cleaned: DataFrame) -> None:
         """Overwrite the product partitions present in ``cleaned``; keep all others."""
