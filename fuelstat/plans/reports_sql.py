@@ -9,10 +9,10 @@ division, rebuilt as a decimal from its text.
 
 from __future__ import annotations
 
-_DATE = r"'^(\d{2})/(\d{2})/(\d{4})$'"
+DATE_PATTERN = r"'^(\d{2})/(\d{2})/(\d{4})$'"
 
 
-def _decimal(q: str, scale: int) -> str:
+def decimal_text(q: str, scale: int) -> str:
     """SQL turning a non-negative scaled integer ``q`` into DECIMAL(38, scale)."""
     p = f"(10::HUGEINT ** {scale})::HUGEINT"
     return (
@@ -21,20 +21,20 @@ def _decimal(q: str, scale: int) -> str:
     )
 
 
-def _mean(units_sum: str, n: str, unit_places: int, scale: int) -> str:
+def mean_text(units_sum: str, n: str, unit_places: int, scale: int) -> str:
     """Exact mean of prices given as a sum of units, half up to ``scale`` places."""
     shift = f"(10::HUGEINT ** {scale - unit_places})::HUGEINT"
     q = f"(2 * ({units_sum}) * {shift} + ({n})) // (2 * ({n}))"
-    return f"CASE WHEN ({n}) = 0 THEN NULL ELSE {_decimal(q, scale)} END"
+    return f"CASE WHEN ({n}) = 0 THEN NULL ELSE {decimal_text(q, scale)} END"
 
 
-def _scaled_mean(units_sum: str, n: str, unit_places: int, scale: int) -> str:
+def scaled_mean(units_sum: str, n: str, unit_places: int, scale: int) -> str:
     """The mean rounded half up to ``scale`` places, as an integer count of 10^-scale."""
     shift = f"(10::HUGEINT ** {scale - unit_places})::HUGEINT"
     return f"CASE WHEN ({n}) > 0 THEN (2 * ({units_sum}) * {shift} + ({n})) // (2 * ({n})) END"
 
 
-def _ratio(qa: str, qb: str, scale_factor: int = 1) -> str:
+def ratio_text(qa: str, qb: str, scale_factor: int = 1) -> str:
     """Ratio of two stored means given as scaled integers, half up to 6 places.
 
     ``scale_factor`` is 10 when ``qa`` has one more decimal place than ``qb``.
@@ -42,23 +42,42 @@ def _ratio(qa: str, qb: str, scale_factor: int = 1) -> str:
     num = f"(2000000::HUGEINT * ({qa}))"
     den = f"(2::HUGEINT * {scale_factor} * ({qb}))"
     q = f"(({num} + {den} // 2) // {den})"
-    return f"CASE WHEN ({qb}) = 0 THEN NULL ELSE {_decimal(q, 6)} END"
+    return f"CASE WHEN ({qb}) = 0 THEN NULL ELSE {decimal_text(q, 6)} END"
 
 
-# The cleaned retail rows: month key, typed date and prices, repaired label.
-CLEAN_RETAIL_SQL = f"""
+def clean_retail_from(source: str) -> str:
+    """The cleaned retail rows of ``source``: month key, typed date and prices, repaired label."""
+    return f"""
 SELECT regiao, estado, municipio, revenda, cnpj_revenda, endereco_rua, endereco_numero,
        endereco_complemento, endereco_bairro, endereco_cep,
-       regexp_replace(data, {_DATE}, '\\3-\\2') AS mes,
-       TRY_CAST(regexp_replace(data, {_DATE}, '\\3-\\2-\\1') AS DATE) AS data,
+       regexp_replace(data, {DATE_PATTERN}, '\\3-\\2') AS mes,
+       TRY_CAST(regexp_replace(data, {DATE_PATTERN}, '\\3-\\2-\\1') AS DATE) AS data,
        TRY_CAST(replace(valor_venda, ',', '.') AS DECIMAL(10,4)) AS valor_venda,
        TRY_CAST(replace(valor_compra, ',', '.') AS DECIMAL(10,4)) AS valor_compra,
        unidade_medida, bandeira,
        CASE WHEN trim(produto) = 'ETANO' THEN 'ETANOL' ELSE produto END AS produto,
        arquivo
-FROM retail_raw
+FROM {source}
 """
 
+
+CLEAN_RETAIL_SQL = clean_retail_from("retail_raw")
+
+# The raw retail lines as they read back from delivered text files, where an
+# empty field is NULL.
+RETAIL_AS_DELIVERED_SQL = (
+    "(SELECT "
+    + ", ".join(
+        f"NULLIF({c}, '') AS {c}"
+        for c in (
+            "regiao", "estado", "municipio", "revenda", "cnpj_revenda", "endereco_rua",
+            "endereco_numero", "endereco_complemento", "endereco_bairro", "endereco_cep",
+            "produto", "data", "valor_venda", "valor_compra", "unidade_medida", "bandeira",
+        )
+    )
+    + ", arquivo FROM retail_raw)"
+)
+
 # The cleaned wholesale rows: priced lines, names recoded through the dictionaries.
 CLEAN_DISTRIBUTION_SQL = """
 SELECT d.mes, p.produto, r.regiao, s.estado, d.municipio, d.unidade_medida,
@@ -74,20 +93,20 @@ WHERE d.preco_medio IS NOT NULL AND trim(d.preco_medio) NOT IN ('', '-')
 """
 
 # Retail sums in 0.0001 units, counts, and the stored mean in 10^-22 units.
-_RETAIL_PARTS = f"""
+RETAIL_PARTS_SQL = f"""
 SELECT mes, regiao, estado, produto,
        coalesce(sum(CAST(valor_venda * 10000 AS HUGEINT)), 0) AS s,
        count(valor_venda) AS n,
-       {_scaled_mean('coalesce(sum(CAST(valor_venda * 10000 AS HUGEINT)), 0)', 'count(valor_venda)', 4, 22)} AS q
+       {scaled_mean('coalesce(sum(CAST(valor_venda * 10000 AS HUGEINT)), 0)', 'count(valor_venda)', 4, 22)} AS q
 FROM ({CLEAN_RETAIL_SQL}) GROUP BY ALL
 """
 
 # Wholesale sums in 0.001 units, counts, and the stored mean in 10^-21 units.
-_DISTRIBUTION_PARTS = f"""
+DISTRIBUTION_PARTS_SQL = f"""
 SELECT mes, regiao, estado, produto,
        coalesce(sum(CAST(preco_medio * 1000 AS HUGEINT)), 0) AS s,
        count(preco_medio) AS n,
-       {_scaled_mean('coalesce(sum(CAST(preco_medio * 1000 AS HUGEINT)), 0)', 'count(preco_medio)', 3, 21)} AS q
+       {scaled_mean('coalesce(sum(CAST(preco_medio * 1000 AS HUGEINT)), 0)', 'count(preco_medio)', 3, 21)} AS q
 FROM ({CLEAN_DISTRIBUTION_SQL}) GROUP BY ALL
 """
 
@@ -109,67 +128,67 @@ FROM retail_raw GROUP BY bandeira ORDER BY c DESC
 """
 
 RETAIL_MONTHLY_MEANS_SQL = f"""
-SELECT mes, regiao, estado, produto, {_mean('s', 'n', 4, 22)} AS valor_venda_medio
-FROM ({_RETAIL_PARTS})
+SELECT mes, regiao, estado, produto, {mean_text('s', 'n', 4, 22)} AS valor_venda_medio
+FROM ({RETAIL_PARTS_SQL})
 """
 
 DISTRIBUTION_MONTHLY_MEANS_SQL = f"""
-SELECT mes, regiao, estado, produto, {_mean('s', 'n', 3, 21)} AS valor_distribuicao_medio
-FROM ({_DISTRIBUTION_PARTS})
+SELECT mes, regiao, estado, produto, {mean_text('s', 'n', 3, 21)} AS valor_distribuicao_medio
+FROM ({DISTRIBUTION_PARTS_SQL})
 """
 
 RETAIL_PRICE_RANKING_SQL = f"""
-SELECT regiao, estado, {_mean('s', 'n', 4, 22)} AS valor_venda_medio
-FROM ({_RETAIL_PARTS}) WHERE mes = '2023-06' AND produto = 'GASOLINA'
+SELECT regiao, estado, {mean_text('s', 'n', 4, 22)} AS valor_venda_medio
+FROM ({RETAIL_PARTS_SQL}) WHERE mes = '2023-06' AND produto = 'GASOLINA'
 ORDER BY valor_venda_medio DESC NULLS LAST
 """
 
 DISTRIBUTION_PRICE_RANKING_SQL = f"""
-SELECT regiao, estado, {_mean('s', 'n', 3, 21)} AS valor_distribuicao_medio
-FROM ({_DISTRIBUTION_PARTS}) WHERE mes = '2023-06' AND produto = 'GASOLINA'
+SELECT regiao, estado, {mean_text('s', 'n', 3, 21)} AS valor_distribuicao_medio
+FROM ({DISTRIBUTION_PARTS_SQL}) WHERE mes = '2023-06' AND produto = 'GASOLINA'
 ORDER BY valor_distribuicao_medio DESC NULLS LAST
 """
 
-_MARKUP_ROWS = f"""
+MARKUP_ROWS_SQL = f"""
 SELECT r.mes, r.regiao, r.estado, r.produto,
-       {_ratio('r.q', 'd.q', 10)} AS agio_preco_medio
-FROM ({_RETAIL_PARTS}) r
-JOIN ({_DISTRIBUTION_PARTS}) d
+       {ratio_text('r.q', 'd.q', 10)} AS agio_preco_medio
+FROM ({RETAIL_PARTS_SQL}) r
+JOIN ({DISTRIBUTION_PARTS_SQL}) d
   ON r.mes = d.mes AND r.regiao = d.regiao AND r.estado = d.estado AND r.produto = d.produto
 """
 
-MARKUP_HISTORY_SQL = _MARKUP_ROWS
+MARKUP_HISTORY_SQL = MARKUP_ROWS_SQL
 
 MARKUP_RANKING_SQL = f"""
-SELECT * FROM ({_MARKUP_ROWS}) WHERE mes = '2023-06' AND produto = 'GASOLINA'
+SELECT * FROM ({MARKUP_ROWS_SQL}) WHERE mes = '2023-06' AND produto = 'GASOLINA'
 ORDER BY agio_preco_medio DESC NULLS LAST
 """
 
-_PARITY_ROWS = f"""
-SELECT e.mes, e.regiao, e.estado, {_ratio('e.q', 'g.q')} AS razao_etanol_gasolina
-FROM ({_RETAIL_PARTS}) e
-JOIN ({_RETAIL_PARTS}) g
+PARITY_ROWS_SQL = f"""
+SELECT e.mes, e.regiao, e.estado, {ratio_text('e.q', 'g.q')} AS razao_etanol_gasolina
+FROM ({RETAIL_PARTS_SQL}) e
+JOIN ({RETAIL_PARTS_SQL}) g
   ON e.mes = g.mes AND e.regiao = g.regiao AND e.estado = g.estado
 WHERE e.produto = 'ETANOL' AND g.produto = 'GASOLINA'
 """
 
 ETHANOL_PARITY_SQL = f"""
-SELECT * FROM ({_PARITY_ROWS}) WHERE mes = '2023-06'
+SELECT * FROM ({PARITY_ROWS_SQL}) WHERE mes = '2023-06'
 ORDER BY razao_etanol_gasolina DESC NULLS LAST
 """
 
 ETHANOL_ADVANTAGE_SQL = f"""
 SELECT *, razao_etanol_gasolina < 0.70 AS etanol_vantajoso
-FROM ({_PARITY_ROWS}) WHERE mes = '2023-06'
+FROM ({PARITY_ROWS_SQL}) WHERE mes = '2023-06'
 """
 
 ETHANOL_PARITY_HISTORY_SQL = f"""
-SELECT *, razao_etanol_gasolina < 0.70 AS etanol_vantajoso FROM ({_PARITY_ROWS})
+SELECT *, razao_etanol_gasolina < 0.70 AS etanol_vantajoso FROM ({PARITY_ROWS_SQL})
 """
 
 NATIONAL_MONTHLY_MEANS_SQL = f"""
 SELECT mes, produto,
-       {_mean('coalesce(sum(CAST(valor_venda * 10000 AS HUGEINT)), 0)', 'count(valor_venda)', 4, 22)}
+       {mean_text('coalesce(sum(CAST(valor_venda * 10000 AS HUGEINT)), 0)', 'count(valor_venda)', 4, 22)}
            AS valor_venda_medio,
        count(valor_venda)::BIGINT AS n_precos,
        count(DISTINCT estado)::BIGINT AS estados
@@ -199,7 +218,7 @@ FROM r FULL OUTER JOIN c ON r.produto IS NOT DISTINCT FROM c.produto
 PURCHASE_PRICE_COVERAGE_SQL = f"""
 SELECT year(data)::INTEGER AS ano, produto, count(*)::BIGINT AS linhas,
        count(valor_compra)::BIGINT AS com_compra,
-       {_decimal('(2000000 * count(valor_compra)::HUGEINT + count(*)) // (2 * count(*))', 6)}
+       {decimal_text('(2000000 * count(valor_compra)::HUGEINT + count(*)) // (2 * count(*))', 6)}
            AS share
 FROM ({CLEAN_RETAIL_SQL}) WHERE data IS NOT NULL GROUP BY year(data), produto
 """
@@ -215,13 +234,14 @@ GROUP BY regiao, estado, municipio, revenda, cnpj_revenda, endereco_rua, enderec
 """
 
 STATION_LATEST_PRICE_SQL = f"""
-SELECT cnpj_revenda, produto, max(data) AS data,
-       arg_max(valor_venda, (data, valor_venda)) AS valor_venda,
-       arg_max(bandeira, (data, valor_venda, bandeira IS NOT NULL, bandeira)) AS bandeira
-FROM ({CLEAN_RETAIL_SQL})
-WHERE cnpj_revenda IS NOT NULL AND produto IS NOT NULL AND data IS NOT NULL
-  AND valor_venda IS NOT NULL
-GROUP BY cnpj_revenda, produto
+WITH r AS (
+  SELECT cnpj_revenda, produto, data, valor_venda, bandeira,
+         row_number() OVER (PARTITION BY cnpj_revenda, produto
+                            ORDER BY data DESC, valor_venda DESC, bandeira DESC NULLS LAST) AS k
+  FROM ({CLEAN_RETAIL_SQL})
+  WHERE cnpj_revenda IS NOT NULL AND produto IS NOT NULL AND data IS NOT NULL
+    AND valor_venda IS NOT NULL)
+SELECT cnpj_revenda, produto, data, valor_venda, bandeira FROM r WHERE k = 1
 """
 
 CLEAN_DISTRIBUTION_ROWS_SQL = f"""
