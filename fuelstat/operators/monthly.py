@@ -93,16 +93,26 @@ def product_pair(
 ) -> DataFrame:
     """Means of two products side by side per month, region and state, and their ratio.
 
-    A self-join of two product slices of the monthly aggregate; keys with a
-    NULL part drop out.
+    Both products come from one scan: the monthly rows of the two products
+    are folded per (month, region, state) with conditional aggregates, so
+    the retail data is read once rather than once per product. Keys with a
+    NULL part drop out; a key needs a row for each product.
     """
-    base = retail_monthly.where(_all_non_null(("mes", "regiao", "estado")))
+    key = ["mes", "regiao", "estado"]
+    base = retail_monthly.where(
+        _all_non_null(key) & F.col("produto").isin(product_a, product_b)
+    )
     if month is not None:
         base = base.where(F.col("mes") == month)
-    key = ["mes", "regiao", "estado"]
-    a = base.where(F.col("produto") == product_a).select(*key, F.col("valor_venda_medio").alias("media_a"))
-    b = base.where(F.col("produto") == product_b).select(*key, F.col("valor_venda_medio").alias("media_b"))
-    return a.join(b, key, "inner").select(
+    is_a, is_b = F.col("produto") == product_a, F.col("produto") == product_b
+    folded = base.groupBy(*key).agg(
+        F.max(F.when(is_a, F.lit(1))).alias("_has_a"),
+        F.max(F.when(is_b, F.lit(1))).alias("_has_b"),
+        F.max(F.when(is_a, F.col("valor_venda_medio"))).alias("media_a"),
+        F.max(F.when(is_b, F.col("valor_venda_medio"))).alias("media_b"),
+    )
+    both = folded.where(F.col("_has_a").isNotNull() & F.col("_has_b").isNotNull())
+    return both.select(
         *key, "media_a", "media_b", exact_ratio("media_a", "media_b").alias("razao")
     )
 

@@ -76,19 +76,24 @@ def _series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _series_window():
+    return Window.partitionBy(*SERIES_KEY).orderBy("_m")
+
+
 def monthly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change of each state's mean pump price per product.
 
     The previous month is the calendar month just before; a gap is not
-    bridged, so the comparison is an equi-join on the month index minus one.
+    bridged. A range frame of exactly one month back over the month index
+    finds it within each series' window, so the means are read once.
     """
     rows = _series_rows(spark, data_dir)
-    previous = rows.select(
-        *SERIES_KEY, (F.col("_m") + 1).alias("_m"), F.col("valor_venda_medio").alias("anterior")
-    )
-    joined = rows.join(previous, list(SERIES_KEY) + ["_m"], "left")
+    previous = F.first("valor_venda_medio").over(_series_window().rangeBetween(-1, -1))
+    with_previous = rows.withColumn("anterior", previous)
     change = (exact_ratio("valor_venda_medio", "anterior") - F.lit(1)).cast("decimal(38,6)")
-    return joined.select(*MONTHLY_KEY, "valor_venda_medio", "anterior", change.alias("variacao"))
+    return with_previous.select(
+        *MONTHLY_KEY, "valor_venda_medio", "anterior", change.alias("variacao")
+    )
 
 
 def product_price_ratio(
@@ -106,37 +111,54 @@ def price_index(spark: SparkSession, data_dir: str, base_month: str = "2020-01")
     rows = inputs.retail_monthly(spark, data_dir).where(
         _non_null(*SERIES_KEY, "valor_venda_medio")
     )
-    base = rows.where(
-        (F.col("mes") == base_month) & (F.col("valor_venda_medio") != 0)
-    ).select(*SERIES_KEY, F.col("valor_venda_medio").alias("_base"))
-    joined = rows.join(base, list(SERIES_KEY), "inner")
+    base = F.max(F.when(F.col("mes") == base_month, F.col("valor_venda_medio"))).over(
+        Window.partitionBy(*SERIES_KEY)
+    )
+    with_base = rows.withColumn("_base", base).where(
+        F.col("_base").isNotNull() & (F.col("_base") != 0)
+    )
     indice = exact_ratio(F.col("valor_venda_medio") * F.lit(100), F.col("_base"))
-    return joined.select(*SERIES_KEY, "mes", indice.alias("indice"))
+    return with_base.select(*SERIES_KEY, "mes", indice.alias("indice"))
 
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Months without a price strictly between a series' first and last priced month."""
+    """Months without a price strictly between a series' first and last priced month.
+
+    Each priced month looks at the next priced month of its series; the
+    months in between are the gaps, so no calendar is joined back.
+    """
     rows = _series_rows(spark, data_dir).where(F.col("valor_venda_medio").isNotNull())
-    spans = rows.groupBy(*SERIES_KEY).agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
-    calendar = spans.where(F.col("_hi") - F.col("_lo") > 1).select(
+    following = rows.withColumn("_next", F.lead("_m").over(_series_window()))
+    gaps = following.where(F.col("_next") - F.col("_m") > 1).select(
         *SERIES_KEY,
-        F.explode(F.sequence(F.col("_lo") + 1, F.col("_hi") - 1)).alias("_m"),
+        F.explode(F.sequence(F.col("_m") + 1, F.col("_next") - 1)).alias("_gap"),
     )
-    gaps = calendar.join(rows.select(*SERIES_KEY, "_m"), list(SERIES_KEY) + ["_m"], "left_anti")
-    return gaps.select(*SERIES_KEY, month_from_index("_m").alias("mes"))
+    return gaps.select(*SERIES_KEY, month_from_index("_gap").alias("mes"))
 
 
 def unmatched_market_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys found in only one of the two monthly aggregates, in months both cover."""
-    r = inputs.retail_monthly(spark, data_dir).where(_non_null(*MONTHLY_KEY)).select(*MONTHLY_KEY)
+    """Keys found in only one of the two monthly aggregates, in months both cover.
+
+    One full outer join of the two key sets marks each key's sides; a window
+    over each month tells whether both surveys cover it.
+    """
+    r = inputs.retail_monthly(spark, data_dir).where(_non_null(*MONTHLY_KEY)).select(
+        *MONTHLY_KEY, F.lit(True).alias("_r")
+    )
     d = inputs.distribution_monthly(spark, data_dir).where(_non_null(*MONTHLY_KEY)).select(
-        *MONTHLY_KEY
+        *MONTHLY_KEY, F.lit(True).alias("_d")
+    )
+    joined = r.join(d, list(MONTHLY_KEY), "full_outer")
+    month = Window.partitionBy("mes")
+    covered = F.max(F.col("_r").isNotNull()).over(month) & F.max(F.col("_d").isNotNull()).over(
+        month
+    )
+    lado = F.when(F.col("_d").isNull(), F.lit("varejo")).otherwise(F.lit("distribuicao"))
+    return (
+        joined.withColumn("_covered", covered)
+        .where(F.col("_covered") & (F.col("_r").isNull() | F.col("_d").isNull()))
+        .select(*MONTHLY_KEY, lado.alias("lado"))
     )
-    months = r.select("mes").distinct().join(d.select("mes").distinct(), "mes", "inner")
-    key = list(MONTHLY_KEY)
-    r_only = r.join(d, key, "left_anti").withColumn("lado", F.lit("varejo"))
-    d_only = d.join(r, key, "left_anti").withColumn("lado", F.lit("distribuicao"))
-    return r_only.unionByName(d_only).join(months, "mes", "left_semi")
 
 
 def rolling_quarter_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,3 +328,20 @@ def cheapest_municipalities(
     ranked = means.withColumn("posicao", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("posicao") <= k).select("estado", "posicao", "municipio", "media", "n")
 
+
+
+def annual_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of each state's mean pump price per product.
+
+    Each month is compared with the same calendar month one year before;
+    a missing month gives no comparison rather than bridging to another.
+    """
+    rows = _series_rows(spark, data_dir)
+    year_before = F.first("valor_venda_medio").over(_series_window().rangeBetween(-12, -12))
+    # A month with a row one year before has a non-empty frame.
+    present = F.count(F.lit(1)).over(_series_window().rangeBetween(-12, -12))
+    with_year = rows.withColumn("ano_anterior", year_before).withColumn("_present", present)
+    change = (exact_ratio("valor_venda_medio", "ano_anterior") - F.lit(1)).cast("decimal(38,6)")
+    return with_year.where(F.col("_present") > 0).select(
+        *MONTHLY_KEY, "valor_venda_medio", "ano_anterior", change.alias("variacao_anual")
+    )

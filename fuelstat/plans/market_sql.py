@@ -198,3 +198,13 @@ SELECT estado, posicao::INTEGER AS posicao, municipio, {decimal_text('q', 22)} A
        n::BIGINT AS n
 FROM r WHERE posicao <= 5
 """
+
+ANNUAL_PRICE_CHANGE_SQL = f"""
+WITH m AS ({_SERIES_SQL})
+SELECT a.mes, a.regiao, a.estado, a.produto,
+       {mean_text('a.s', 'a.n', 4, 22)} AS valor_venda_medio,
+       {mean_text('b.s', 'b.n', 4, 22)} AS ano_anterior,
+       CAST({ratio_text('a.q', 'b.q')} - 1 AS DECIMAL(38,6)) AS variacao_anual
+FROM m a JOIN m b
+  ON a.regiao = b.regiao AND a.estado = b.estado AND a.produto = b.produto AND b.mi = a.mi - 12
+"""
