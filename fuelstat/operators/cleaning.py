@@ -52,12 +52,16 @@ def retail_expressions() -> dict[str, Column]:
     return exprs
 
 
-def clean_retail(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+def clean_retail(raw: DataFrame, keep_source: bool = False, products=None) -> DataFrame:
     """Type and repair every raw retail line; one output row per input row.
 
     Columns follow the stored table's order, with ``produto`` last. With
     ``keep_source`` the delivered file name ``arquivo`` is kept at the end.
+    With ``products`` only those known products are kept, matched as the
+    per-product backfill matches them (see :func:`product_slice_filter`).
     """
+    if products is not None:
+        raw = raw.where(_any_product(products))
     exprs = retail_expressions()
     cols = [exprs[c].alias(c) for c in RETAIL_COLUMNS]
     if keep_source:
@@ -81,13 +85,16 @@ def clean_retail_slice(raw: DataFrame, product: str, keep_source: bool = False)
     return clean_retail(raw.where(product_slice_filter(product)), keep_source)
 
 
+def _any_product(products) -> Column:
+    cond = F.lit(False)
+    for p in products:
+        cond = cond | product_slice_filter(p)
+    return cond
+
+
 def clean_known_products(raw: DataFrame, products=RETAIL_PRODUCTS) -> DataFrame:
     """Cleaned rows of the known products only, in one pass (the union of the slices)."""
-    cond = None
-    for p in products:
-        c = product_slice_filter(p)
-        cond = c if cond is None else cond | c
-    return clean_retail(raw.where(cond))
+    return clean_retail(raw, products=products)
 
 
 def retail_parse_flags(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelstat.functions.parsing import ETHANOL, GASOLINE
+from fuelstat.functions.predicates import all_present
 from fuelstat.functions.stats import exact_mean, exact_ratio
 from fuelstat.schemas import MONTHLY_KEY
 
@@ -55,8 +56,8 @@ def join_markets(retail_monthly: DataFrame, distribution_monthly: DataFrame) ->
     An inner equi-join on the full key: unmatched keys and NULL key parts drop
     out, and the ratio is NULL when the wholesale mean is 0 or missing.
     """
-    keyed_r = retail_monthly.where(_all_non_null(MONTHLY_KEY))
-    keyed_d = distribution_monthly.where(_all_non_null(MONTHLY_KEY))
+    keyed_r = retail_monthly.where(all_present(*MONTHLY_KEY))
+    keyed_d = distribution_monthly.where(all_present(*MONTHLY_KEY))
     joined = keyed_r.join(keyed_d, list(MONTHLY_KEY), "inner")
     return joined.select(
         *MONTHLY_KEY,
@@ -100,7 +101,7 @@ def product_pair(
     """
     key = ["mes", "regiao", "estado"]
     base = retail_monthly.where(
-        _all_non_null(key) & F.col("produto").isin(product_a, product_b)
+        all_present(*key) & F.col("produto").isin(product_a, product_b)
     )
     if month is not None:
         base = base.where(F.col("mes") == month)
@@ -127,11 +128,3 @@ def flag_ethanol_advantage(parity: DataFrame, threshold=ETHANOL_ADVANTAGE_THRESH
     """Adds ``etanol_vantajoso``: the ratio strictly below ``threshold`` (NULL stays NULL)."""
     limit = F.lit(str(threshold)).cast("decimal(38,6)")
     return parity.withColumn("etanol_vantajoso", F.col("razao_etanol_gasolina") < limit)
-
-
-def _all_non_null(cols):
-    cond = None
-    for c in cols:
-        e = F.col(c).isNotNull()
-        cond = e if cond is None else cond & e
-    return cond

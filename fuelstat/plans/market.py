@@ -16,6 +16,7 @@ from fuelstat.functions.parsing import (
     month_from_index,
     month_index,
 )
+from fuelstat.functions.predicates import all_present
 from fuelstat.functions.stats import count_ratio, exact_mean, exact_ratio, mean_from_parts
 from fuelstat.operators import monthly
 from fuelstat.plans import inputs
@@ -24,13 +25,6 @@ from fuelstat.schemas import MONTHLY_KEY
 SERIES_KEY = ("regiao", "estado", "produto")
 
 
-def _non_null(*cols):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def markup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail-over-wholesale markup for every month, state and product both surveys cover."""
     return monthly.markup(
@@ -57,7 +51,7 @@ def ethanol_advantage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_price_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every state by mean pump price within each month and product, dearest first."""
     rows = inputs.retail_monthly(spark, data_dir).where(
-        _non_null(*MONTHLY_KEY, "valor_venda_medio")
+        all_present(*MONTHLY_KEY, "valor_venda_medio")
     )
     w = Window.partitionBy("mes", "produto")
     return rows.select(
@@ -71,7 +65,7 @@ def state_price_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means with a real month and a complete series key."""
     rows = inputs.retail_monthly(spark, data_dir)
-    return rows.where(is_valid_month("mes") & _non_null(*SERIES_KEY)).withColumn(
+    return rows.where(is_valid_month("mes") & all_present(*SERIES_KEY)).withColumn(
         "_m", month_index("mes")
     )
 
@@ -109,7 +103,7 @@ def product_price_ratio(
 def price_index(spark: SparkSession, data_dir: str, base_month: str = "2020-01") -> DataFrame:
     """Pump price index per state and product, the base month equal to 100."""
     rows = inputs.retail_monthly(spark, data_dir).where(
-        _non_null(*SERIES_KEY, "valor_venda_medio")
+        all_present(*SERIES_KEY, "valor_venda_medio")
     )
     base = F.max(F.when(F.col("mes") == base_month, F.col("valor_venda_medio"))).over(
         Window.partitionBy(*SERIES_KEY)
@@ -142,10 +136,10 @@ def unmatched_market_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     One full outer join of the two key sets marks each key's sides; a window
     over each month tells whether both surveys cover it.
     """
-    r = inputs.retail_monthly(spark, data_dir).where(_non_null(*MONTHLY_KEY)).select(
+    r = inputs.retail_monthly(spark, data_dir).where(all_present(*MONTHLY_KEY)).select(
         *MONTHLY_KEY, F.lit(True).alias("_r")
     )
-    d = inputs.distribution_monthly(spark, data_dir).where(_non_null(*MONTHLY_KEY)).select(
+    d = inputs.distribution_monthly(spark, data_dir).where(all_present(*MONTHLY_KEY)).select(
         *MONTHLY_KEY, F.lit(True).alias("_d")
     )
     joined = r.join(d, list(MONTHLY_KEY), "full_outer")
@@ -168,7 +162,7 @@ def rolling_quarter_means(spark: SparkSession, data_dir: str) -> DataFrame:
     added before dividing, so each price weighs the same.
     """
     cleaned = inputs.cleaned_retail(spark, data_dir).where(
-        _non_null(*SERIES_KEY, "valor_venda") & is_valid_month("mes")
+        all_present(*SERIES_KEY, "valor_venda") & is_valid_month("mes")
     )
     parts = cleaned.groupBy(*SERIES_KEY, "mes").agg(
         F.sum("valor_venda").alias("_s"), F.count("valor_venda").alias("_n")
@@ -204,7 +198,7 @@ def region_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     One grouping-sets aggregation computes the three levels in a single pass;
     the grouping id tells a level's NULL apart from a NULL in the data.
     """
-    cleaned = inputs.cleaned_retail(spark, data_dir).where(_non_null("mes", "produto"))
+    cleaned = inputs.cleaned_retail(spark, data_dir).where(all_present("mes", "produto"))
     grouped = cleaned.groupingSets(
         [["mes", "produto"], ["mes", "produto", "regiao"], ["mes", "produto", "regiao", "estado"]],
         "mes",
@@ -255,13 +249,13 @@ def municipal_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail-over-wholesale markup per municipality, month and product."""
     retail = (
         inputs.cleaned_retail(spark, data_dir)
-        .where(_non_null(*MUNICIPAL_KEY))
+        .where(all_present(*MUNICIPAL_KEY))
         .groupBy(*MUNICIPAL_KEY)
         .agg(exact_mean("valor_venda").alias("media_venda"))
     )
     wholesale = (
         inputs.cleaned_distribution(spark, data_dir)
-        .where(_non_null(*MUNICIPAL_KEY))
+        .where(all_present(*MUNICIPAL_KEY))
         .groupBy(*MUNICIPAL_KEY)
         .agg(exact_mean("preco_medio").alias("media_distribuicao"))
     )
@@ -277,7 +271,7 @@ def municipal_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pump price per survey week (starting Monday), state and product."""
     cleaned = inputs.cleaned_retail(spark, data_dir).where(
-        _non_null("data", "estado", "produto", "valor_venda")
+        all_present("data", "estado", "produto", "valor_venda")
     )
     monday = F.date_sub(F.col("data"), (F.dayofweek("data") + 5) % 7)
     return (
@@ -294,7 +288,7 @@ def weekly_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def wholesale_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How uneven wholesale prices are inside each state, per month and product."""
     rows = inputs.cleaned_distribution(spark, data_dir).where(
-        _non_null("mes", "estado", "produto", "preco_medio")
+        all_present("mes", "estado", "produto", "preco_medio")
     )
     cv = F.when(
         F.col("desvio_padrao").isNotNull() & (F.col("preco_medio") > 0),
@@ -319,7 +313,7 @@ def cheapest_municipalities(
     rows = inputs.cleaned_retail(spark, data_dir).where(
         (F.col("mes") == month)
         & (F.col("produto") == product)
-        & _non_null("estado", "municipio", "valor_venda")
+        & all_present("estado", "municipio", "valor_venda")
     )
     means = rows.groupBy("estado", "municipio").agg(
         exact_mean("valor_venda").alias("media"), F.count(F.lit(1)).alias("n")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelstat.functions.parsing import GASOLINE
+from fuelstat.functions.predicates import all_present
 from fuelstat.functions.stats import count_ratio, exact_mean, exact_ratio, widen
 from fuelstat.functions.taxid import company_root, tax_id_digits, tax_id_is_valid
 from fuelstat.operators.components import connected_components
@@ -24,13 +25,6 @@ from fuelstat.sources import raw
 UNBRANDED = "BRANCA"
 
 
-def _non_null(*cols):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def surveyed_stations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price lines, stations and products surveyed per month and state."""
     cleaned = inputs.cleaned_retail(spark, data_dir)
@@ -49,7 +43,7 @@ def stations_per_brand_by_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_brands_per_state(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` brands with the most distinct stations in each state."""
-    counts = stations_per_brand_by_state(spark, data_dir).where(_non_null("estado", "bandeira"))
+    counts = stations_per_brand_by_state(spark, data_dir).where(all_present("estado", "bandeira"))
     w = Window.partitionBy("estado").orderBy(F.desc("postos"), F.asc("bandeira"))
     ranked = counts.withColumn("posicao", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("posicao") <= k).select("estado", "posicao", "bandeira", "postos")
@@ -71,7 +65,7 @@ def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey history of each station: span, lines, months, products and latest brand."""
     rows = inputs.cleaned_retail(spark, data_dir).where(F.col("cnpj_revenda").isNotNull())
     latest = F.max(
-        F.when(_non_null("data", "bandeira"), F.struct(F.col("data"), F.col("bandeira")))
+        F.when(all_present("data", "bandeira"), F.struct(F.col("data"), F.col("bandeira")))
     )
     return rows.groupBy("cnpj_revenda").agg(
         F.min("data").alias("primeira"),
@@ -90,7 +84,7 @@ def station_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     the greatest price and then the greatest non-null brand.
     """
     rows = inputs.cleaned_retail(spark, data_dir).where(
-        _non_null("cnpj_revenda", "produto", "data", "valor_venda")
+        all_present("cnpj_revenda", "produto", "data", "valor_venda")
     )
     best = F.max(F.struct("data", "valor_venda", "bandeira")).alias("_best")
     return rows.groupBy("cnpj_revenda", "produto").agg(best).select(
@@ -106,7 +100,7 @@ def brand_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = (
         inputs.cleaned_retail(spark, data_dir)
-        .where(_non_null("cnpj_revenda", "bandeira", "data"))
+        .where(all_present("cnpj_revenda", "bandeira", "data"))
         .select("cnpj_revenda", "data", "bandeira")
         .distinct()
     )
@@ -120,7 +114,7 @@ def brand_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean gross margin and margin percentage per month and product."""
     rows = inputs.cleaned_retail(spark, data_dir).where(
-        _non_null("cnpj_revenda", "valor_venda", "valor_compra")
+        all_present("cnpj_revenda", "valor_venda", "valor_compra")
     )
     grouped = rows.groupBy("cnpj_revenda", "mes", "produto").agg(
         F.count(F.lit(1)).alias("n"),
@@ -142,7 +136,7 @@ def station_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much dearer each brand is than unbranded stations in the same state, month and product."""
     rows = inputs.cleaned_retail(spark, data_dir).where(
-        _non_null("mes", "estado", "produto", "bandeira", "valor_venda")
+        all_present("mes", "estado", "produto", "bandeira", "valor_venda")
     )
     key = ["mes", "estado", "produto"]
     means = rows.groupBy(*key, "bandeira").agg(
@@ -167,7 +161,7 @@ def brand_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share of the distinct stations surveyed in each year."""
     rows = (
         inputs.cleaned_retail(spark, data_dir)
-        .where(_non_null("data", "cnpj_revenda"))
+        .where(all_present("data", "cnpj_revenda"))
         .select(F.year("data").alias("ano"), "bandeira", "cnpj_revenda")
     )
     per_brand = rows.groupBy("ano", "bandeira").agg(F.count_distinct("cnpj_revenda").alias("postos"))
@@ -189,7 +183,7 @@ def cheapest_stations(
     rows = inputs.cleaned_retail(spark, data_dir).where(
         (F.col("mes") == month)
         & (F.col("produto") == product)
-        & _non_null("estado", "municipio", "cnpj_revenda", "valor_venda")
+        & all_present("estado", "municipio", "cnpj_revenda", "valor_venda")
     )
     stations = rows.groupBy("estado", "municipio", "cnpj_revenda").agg(
         exact_mean("valor_venda").cast(RATIO_TYPE).alias("media"),
@@ -206,7 +200,7 @@ def station_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each station's monthly mean sits among its municipality's stations (0 cheapest, 1 dearest)."""
     key = ["mes", "estado", "municipio", "produto"]
     rows = inputs.cleaned_retail(spark, data_dir).where(
-        _non_null(*key, "cnpj_revenda", "valor_venda")
+        all_present(*key, "cnpj_revenda", "valor_venda")
     )
     stations = rows.groupBy(*key, "cnpj_revenda").agg(
         exact_mean("valor_venda").cast(RATIO_TYPE).alias("media")
@@ -262,7 +256,7 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     address = ("estado", "municipio", "endereco_rua", "endereco_numero", "endereco_cep")
     by_address = rows.where(
-        _non_null(*address) & (F.col("endereco_numero") != "S/N")
+        all_present(*address) & (F.col("endereco_numero") != "S/N")
     ).select(
         "cnpj_revenda",
         F.concat(F.lit("A|"), F.to_json(F.array(*[F.col(c) for c in address]))).alias("key"),

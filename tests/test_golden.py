@@ -1,9 +1,9 @@
-"""Golden results for June 2023 gasoline and ethanol, state by state.
+"""Known results for June 2023 gasoline and ethanol, state by state.
 
 The input rows are made up for this test: for each state, n prices that add
 up to the published total (each row gets total // n units of the last
 decimal place, the first total % n rows one unit more). The expected means,
-markups and ethanol ratios are the published ones.
+markups and ethanol ratios are the known results for that month.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from fuelstat.schemas import DISTRIBUTION_RAW_COLUMNS, RETAIL_RAW_COLUMNS
 REGION_NAMES = {"N": "NORTE", "NE": "NORDESTE", "CO": "CENTRO OESTE", "SE": "SUDESTE", "S": "SUL"}
 
 # state name, state, region, retail n, retail total, wholesale n, wholesale total,
-# ethanol total (over 100 prices), published markup, published ethanol ratio
+# ethanol total (over 100 prices), expected markup, expected ethanol ratio
 GOLDEN = [
     ("ACRE", "AC", "N", 71, "433.0900", 1, "5.031", "477.6873", "1.212455", "0.783112"),
     ("ALAGOAS", "AL", "NE", 223, "1238.5700", 5, "24.386", "452.9078", "1.138794", "0.815444"),
@@ -128,14 +128,14 @@ def test_wholesale_means_have_21_places(golden):
         assert got[code] == _mean(wtotal, wn, 21), code
 
 
-def test_published_markups(golden):
+def test_known_markups(golden):
     r_month, d_month = golden
     rows = monthly.markup(r_month, d_month, "2023-06", "GASOLINA").collect()
     got = {row["estado"]: row["agio_preco_medio"] for row in rows}
     assert got == {g[1]: Decimal(g[8]) for g in GOLDEN}
 
 
-def test_published_ethanol_ratios_and_advantage(golden):
+def test_known_ethanol_ratios_and_advantage(golden):
     r_month, _ = golden
     parity = monthly.flag_ethanol_advantage(monthly.ethanol_parity(r_month, "2023-06")).collect()
     got = {row["estado"]: row["razao_etanol_gasolina"] for row in parity}
