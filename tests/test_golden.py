@@ -1,7 +1,7 @@
 """Known results for June 2023 gasoline and ethanol, state by state.
 
 The input rows are made up for this test: for each state, n prices that add
-up to the published total (each row gets total // n units of the last
+up to the given total (each row gets total // n units of the last
 decimal place, the first total % n rows one unit more). The expected means,
 markups and ethanol ratios are the known results for that month.
 """
