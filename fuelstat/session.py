@@ -62,6 +62,31 @@ def session_settings(spark: SparkSession, **settings: str):
                 spark.conf.set(name, value)
 
 
+def settings_for_input(
+    input_bytes: int,
+    cores: int,
+    partition_bytes: int = 128 * 1024 * 1024,
+) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores`` task slots.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each, with
+    at least two waves of tasks per core so stragglers and lost executors cost
+    little; adaptive execution then coalesces small shuffle partitions and
+    splits skewed ones. Apply with ``spark.conf.set`` (or ``--conf``) before
+    running the jobs.
+    """
+    by_size = -(-input_bytes // partition_bytes)
+    shuffle_partitions = max(2 * cores, by_size)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 

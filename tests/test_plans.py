@@ -47,3 +47,24 @@ def test_scans_read_only_the_needed_columns(spark, sf0001):
     plan = _plan(reports.stations_per_brand(spark, sf0001))
     read_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert read_schemas == ["ReadSchema: struct<cnpj_revenda:string,bandeira:string>"]
+
+
+def test_settings_scale_with_the_input():
+    from fuelstat.session import settings_for_input
+
+    small = settings_for_input(10 * 1024**2, cores=8)
+    big = settings_for_input(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_cleaning_can_keep_known_products_only(spark, sf0001):
+    from fuelstat.operators import cleaning
+    from fuelstat.sources import raw
+
+    lines = raw.retail_raw(spark, sf0001)
+    kept = cleaning.clean_retail(lines, products=["GASOLINA", "ETANOL"])
+    labels = {r["produto"] for r in kept.select("produto").distinct().collect()}
+    assert labels <= {"GASOLINA", "ETANOL", " ETANOL "}
+    assert kept.count() == cleaning.clean_known_products(lines, ["GASOLINA", "ETANOL"]).count()
