@@ -65,24 +65,27 @@ def session_settings(spark: SparkSession, **settings: str):
 def settings_for_input(
     input_bytes: int,
     cores: int,
-    partition_bytes: int = 128 * 1024 * 1024,
+    split_bytes: int = 128 * 1024 * 1024,
+    shuffle_partition_bytes: int = 512 * 1024 * 1024,
 ) -> dict[str, str]:
-    """Session settings sized for a job reading ``input_bytes`` on ``cores`` task slots.
-
-    Scan splits and shuffle partitions aim at ``partition_bytes`` each, with
-    at least two waves of tasks per core so stragglers and lost executors cost
-    little; adaptive execution then coalesces small shuffle partitions and
-    splits skewed ones. Apply with ``spark.conf.set`` (or ``--conf``) before
-    running the jobs.
+    """Session settings sized for jobs reading ``input_bytes`` on ``cores`` task slots.
+
+    Scan splits aim at ``split_bytes``. Shuffle partitions are sized for the
+    largest shuffles, those of whole lines (deduplication, the clustered
+    table write), at about ``shuffle_partition_bytes`` each and at least two
+    waves of tasks per core; aggregations shuffle far less, and adaptive
+    execution coalesces their partitions to the advisory size and splits
+    skewed ones. Apply with ``spark.conf.set`` (or ``--conf``) before running
+    the jobs.
     """
-    by_size = -(-input_bytes // partition_bytes)
+    by_size = -(-input_bytes // shuffle_partition_bytes)
     shuffle_partitions = max(2 * cores, by_size)
     return {
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
     }
 

@@ -55,7 +55,7 @@ def test_settings_scale_with_the_input():
     small = settings_for_input(10 * 1024**2, cores=8)
     big = settings_for_input(100 * 1024**4, cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (512 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
