@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fuelstat.functions.ordering import date_of_key, date_price_key, price_of_key
 from fuelstat.functions.parsing import GASOLINE
 from fuelstat.functions.predicates import all_present
-from fuelstat.functions.stats import count_ratio, exact_mean, exact_ratio, widen
+from fuelstat.functions.stats import count_ratio, exact_mean, exact_ratio, mean_from_parts, widen
 from fuelstat.functions.taxid import company_root, tax_id_digits, tax_id_is_valid
 from fuelstat.operators.components import connected_components
 from fuelstat.plans import inputs
@@ -62,33 +63,56 @@ def approx_stations_per_brand(
 
 
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survey history of each station: span, lines, months, products and latest brand."""
+    """Survey history of each station: span, lines, months, products and latest brand.
+
+    The latest brand comes from one row per (station, brand) with that
+    brand's last date (a hash aggregation over the lines); only those few
+    rows are compared per station.
+    """
     rows = inputs.cleaned_retail(spark, data_dir).where(F.col("cnpj_revenda").isNotNull())
-    latest = F.max(
-        F.when(all_present("data", "bandeira"), F.struct(F.col("data"), F.col("bandeira")))
-    )
-    return rows.groupBy("cnpj_revenda").agg(
+    history = rows.groupBy("cnpj_revenda").agg(
         F.min("data").alias("primeira"),
         F.max("data").alias("ultima"),
         F.count(F.lit(1)).alias("linhas"),
         F.count_distinct(F.when(F.col("mes").rlike(r"^\d{4}-\d{2}$"), F.col("mes"))).alias("meses"),
         F.count_distinct("produto").alias("produtos"),
-        latest.getField("bandeira").alias("bandeira_atual"),
+    )
+    last_per_brand = (
+        rows.where(all_present("data", "bandeira"))
+        .groupBy("cnpj_revenda", "bandeira")
+        .agg(F.max("data").alias("_ultima"))
+    )
+    latest = last_per_brand.groupBy("cnpj_revenda").agg(
+        F.max(F.struct("_ultima", "bandeira")).getField("bandeira").alias("bandeira_atual")
+    )
+    return history.join(latest, "cnpj_revenda", "left").select(
+        "cnpj_revenda", "primeira", "ultima", "linhas", "meses", "produtos", "bandeira_atual"
     )
 
 
 def station_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent pump price of every product at every station.
 
-    The greatest (date, price, brand) triple wins, so ties on the date take
-    the greatest price and then the greatest non-null brand.
+    The latest date wins, then the greatest price on it, then the greatest
+    non-null brand among those rows. Lines are first reduced by a hash
+    aggregation to one (date, price) key per station, product and brand;
+    the brand is then chosen among those few rows.
     """
     rows = inputs.cleaned_retail(spark, data_dir).where(
         all_present("cnpj_revenda", "produto", "data", "valor_venda")
     )
-    best = F.max(F.struct("data", "valor_venda", "bandeira")).alias("_best")
-    return rows.groupBy("cnpj_revenda", "produto").agg(best).select(
-        "cnpj_revenda", "produto", "_best.data", "_best.valor_venda", "_best.bandeira"
+    per_brand = rows.groupBy("cnpj_revenda", "produto", "bandeira").agg(
+        F.max(date_price_key("data", "valor_venda")).alias("_k")
+    )
+    best = per_brand.groupBy("cnpj_revenda", "produto").agg(
+        F.max(F.struct("_k", F.col("bandeira").isNotNull().alias("_named"), "bandeira")).alias("_b")
+    )
+    return best.select(
+        "cnpj_revenda",
+        "produto",
+        date_of_key("_b._k").alias("data"),
+        price_of_key("_b._k").alias("valor_venda"),
+        F.col("_b.bandeira").alias("bandeira"),
     )
 
 
@@ -185,8 +209,14 @@ def cheapest_stations(
         & (F.col("produto") == product)
         & all_present("estado", "municipio", "cnpj_revenda", "valor_venda")
     )
-    stations = rows.groupBy("estado", "municipio", "cnpj_revenda").agg(
-        exact_mean("valor_venda").cast(RATIO_TYPE).alias("media"),
+    # Sums per station and company-name spelling first (a hash aggregation
+    # over the lines), then the greatest name among the few spellings.
+    key = ["estado", "municipio", "cnpj_revenda"]
+    per_name = rows.groupBy(*key, "revenda").agg(
+        F.sum("valor_venda").alias("_s"), F.count("valor_venda").alias("_n")
+    )
+    stations = per_name.groupBy(*key).agg(
+        mean_from_parts(F.sum("_s"), F.sum("_n")).cast(RATIO_TYPE).alias("media"),
         F.max("revenda").alias("revenda"),
     )
     w = Window.partitionBy("estado", "municipio").orderBy(F.asc("media"), F.asc("cnpj_revenda"))

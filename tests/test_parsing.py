@@ -178,3 +178,27 @@ def test_reader_handles_the_survey_dialect(spark, tmp_path):
     assert rows[("ca-2023-02.csv", "PR", None)]["bandeira"] is None
     assert rows[("ca-2023-02.csv", "PR", "CURITIBA")]["bandeira"] == "X"
     assert os.path.exists(folder / "ca-2023-01.csv")
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.dates(min_value=datetime.date(1900, 1, 1), max_value=datetime.date(2100, 12, 31)),
+            st.integers(min_value=-9_999_999_999, max_value=9_999_999_999),
+        ),
+        min_size=2,
+        max_size=20,
+    )
+)
+def test_date_price_key_round_trip_and_order(spark, pairs):
+    from fuelstat.functions.ordering import date_of_key, date_price_key, price_of_key
+
+    rows = [(d, Decimal(u).scaleb(-4)) for d, u in pairs]
+    df = spark.createDataFrame(rows, "d date, p decimal(10,4)")
+    keyed = df.select("d", "p", date_price_key("d", "p").alias("k"))
+    got = keyed.select("d", "p", "k", date_of_key("k").alias("d2"), price_of_key("k").alias("p2"))
+    out = got.collect()
+    assert all(r["d"] == r["d2"] and r["p"] == r["p2"] for r in out)
+    by_key = [(r["d"], r["p"]) for r in sorted(out, key=lambda r: r["k"])]
+    assert by_key == sorted(by_key)
