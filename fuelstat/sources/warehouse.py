@@ -65,7 +65,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         location: str,
-        database: str = "precos_anp",
+        database: str = "fuel_prices",
         buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
