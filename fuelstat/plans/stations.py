@@ -298,3 +298,17 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.join(sizes, "component").select(
         "cnpj_revenda", F.col("component").alias("grupo"), "tamanho"
     )
+
+
+def brand_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National mean pump price per brand, month and product, with prices and stations behind it.
+
+    Every price line weighs the same; NULL brands, months and products form
+    their own groups.
+    """
+    rows = inputs.cleaned_retail(spark, data_dir)
+    return rows.groupBy("mes", "produto", "bandeira").agg(
+        exact_mean("valor_venda").alias("media"),
+        F.count("valor_venda").alias("n_precos"),
+        F.count_distinct("cnpj_revenda").alias("postos"),
+    )

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from fuelstat.functions.taxid import FIRST_CHECK_WEIGHTS, SECOND_CHECK_WEIGHTS
-from fuelstat.plans.reports_sql import CLEAN_RETAIL_SQL, decimal_text, ratio_text, scaled_mean
+from fuelstat.plans.reports_sql import (
+    CLEAN_RETAIL_SQL,
+    decimal_text,
+    mean_text,
+    ratio_text,
+    scaled_mean,
+)
 
 _RETAIL_UNITS = "coalesce(sum(CAST(valor_venda * 10000 AS HUGEINT)), 0)"
 
@@ -143,3 +149,11 @@ SELECT substr(d, 1, 8) AS raiz, count(DISTINCT d)::BIGINT AS filiais,
        count(*)::BIGINT AS linhas
 FROM r WHERE length(d) = 14 GROUP BY substr(d, 1, 8)
 """
+
+BRAND_MONTHLY_MEANS_SQL = f"""
+SELECT mes, produto, bandeira,
+       {mean_text(_RETAIL_UNITS, 'count(valor_venda)', 4, 22)} AS media,
+       count(valor_venda)::BIGINT AS n_precos,
+       count(DISTINCT cnpj_revenda)::BIGINT AS postos
+FROM ({CLEAN_RETAIL_SQL}) GROUP BY mes, produto, bandeira
+"""
