@@ -26,6 +26,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str]) -> None:
+    """Run the named job with the given arguments and write its result."""
     if len(argv) < 3:
         raise SystemExit(__doc__)
     name, data_dir, output, *options = argv

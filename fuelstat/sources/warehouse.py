@@ -75,15 +75,19 @@ class Warehouse:
 
     # -- names and paths ---------------------------------------------------
     def name(self, table: str) -> str:
+        """The quoted catalog name of ``table``."""
         return f"`{self.database}`.`{table}`"
 
     def path(self, table: str) -> str:
+        """The folder holding ``table``."""
         return f"{self.location}/{table}"
 
     def table(self, table: str) -> DataFrame:
+        """The stored ``table`` as a DataFrame."""
         return self.spark.table(self.name(table))
 
     def exists(self, table: str) -> bool:
+        """True when ``table`` is declared in the database."""
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     # -- declaration -------------------------------------------------------
