@@ -38,3 +38,13 @@ def test_run_folders_live_in_the_shared_folder(spark):
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert first != second
     assert first.startswith(shared_folder(spark))
+
+
+def test_command_line_runner_writes_the_result(spark, sf0001, tmp_path):
+    from fuelstat import run
+
+    out = tmp_path / "markup"
+    run.main(["reports.markup_ranking", sf0001, str(out), "month=2023-06"])
+    written = spark.read.parquet(str(out))
+    assert written.columns == ["mes", "regiao", "estado", "produto", "agio_preco_medio"]
+    assert written.count() > 0
