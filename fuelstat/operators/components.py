@@ -1,17 +1,15 @@
-"""Connected components of a node-key membership graph, as iterated Spark joins.
-
-Nodes sharing a key are linked; components are the transitive closure of the
-links. Every node starts labelled with itself; each round gives every key
-the smallest label of its nodes and every node the smallest label of its
-keys (a two-hop min-label propagation). Labels only decrease, so the loop
-stops when a round changes nothing, and each node ends with the smallest
-node of its component.
-
-Keys are never expanded into node pairs, so a key shared by many nodes costs
-one row per membership, not a quadratic number of pairs. Each round's
-labels are checkpointed to the shared folder, which keeps the plan short and
-lets a lost executor recompute from the last round rather than from the
-start.
+"""Connected components of large graphs, as iterated Spark aggregations and joins.
+
+Every round hangs the neighbours of each node on the smallest of them, first
+the larger neighbours and then the smaller ones. This keeps the components,
+and shortens paths by about half: a chain of n links needs about log2(n)
+rounds. At the end every node hangs directly on the smallest node of its
+component.
+
+Minima are pre-aggregated before they are shuffled and joined back to the
+links, so a node with very many links is no single task's work. Each round's
+links are checkpointed to the shared folder, which keeps the plan short and
+lets a lost executor recompute from the last round rather than from the start.
 """
 
 from __future__ import annotations
@@ -21,39 +19,51 @@ from pyspark.sql import functions as F
 
 from fuelstat.session import cut_lineage
 
-DEFAULT_MAX_ROUNDS = 200
+
+def _hang(links: DataFrame) -> DataFrame:
+    """Links (a, b) with ``m``, the smallest b of each a."""
+    smallest = links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("m"))
+    return links.join(smallest, F.col("a") == F.col("_a"))
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """One round over links (a, b) with a > b; returns such links."""
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    larger = _hang(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+    hung = _hang(larger.distinct())
+    return hung.select("a", F.col("m").alias("b")).unionAll(
+        hung.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    ).distinct()
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component): the smallest node that each linked node can reach, itself included.
+
+    Links without direction; repeated links are harmless, and a node linked
+    only with itself or with null does not appear.
+    """
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
+    )
+    links, seen = cut_lineage(links.distinct()), None
+    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != seen:
+        links, seen = cut_lineage(_round(links)), now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
 
 
-def connected_components(
-    memberships: DataFrame,
-    node: str = "node",
-    key: str = "key",
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component): the smallest node of each node's component.
 
-    ``memberships`` holds (node, key) pairs; a node without keys should be
-    given a key of its own so that it appears in the result.
+    ``memberships`` holds (node, key) pairs; nodes that share a key are linked,
+    through its smallest node, so a key never expands into pairs of nodes. A
+    node without keys should be given a key of its own, so that it appears.
     """
-    pairs = cut_lineage(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct())
-    labels = cut_lineage(pairs.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
-        key_labels = (
-            pairs.join(labels, "n").groupBy("k").agg(F.min("label").alias("klabel"))
-        )
-        new_labels = cut_lineage(
-            pairs.join(key_labels, "k").groupBy("n").agg(F.min("klabel").alias("label"))
-        )
-        changed = (
-            new_labels.alias("a")
-            .join(labels.alias("b"), "n")
-            .where(F.col("a.label") != F.col("b.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    pairs = memberships.select(F.col(node).alias("a"), F.col(key).alias("k"))
+    smallest = pairs.where("k is not null").groupBy("k").agg(F.min("a").alias("b"))
+    found = link_components(pairs.join(smallest, "k").select("a", "b"))
+    found = found.select(F.col("node").alias("_n"), "component")
+    nodes = pairs.select("a").distinct()
+    return nodes.join(found, F.col("a") == F.col("_n"), "left").select(
+        F.col("a").alias(node), F.coalesce("component", "a").alias("component")
+    )
