@@ -30,6 +30,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Spark's own cast also accepts a year or a month alone and makes up the rest.
+ISO_DATE_PATTERN = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+
+
 def is_survey_date_text(data) -> Column:
     """True when the text is exactly ``dd/MM/yyyy`` (two, two and four digits)."""
     return _col(data).rlike(SURVEY_DATE_PATTERN)
@@ -51,13 +55,14 @@ def month_key(data) -> Column:
 def survey_date(data) -> Column:
     """The calendar date of a ``dd/MM/yyyy`` text, else of an ISO date text.
 
-    Impossible dates and any other text give NULL.
+    Impossible dates, dates without a month or day, and any other text give NULL.
     """
     d = _col(data)
     iso = F.concat(
         F.substring(d, 7, 4), F.lit("-"), F.substring(d, 4, 2), F.lit("-"), F.substring(d, 1, 2)
     )
-    return F.when(is_survey_date_text(d), iso).otherwise(d).try_cast(T.DateType())
+    full = F.when(is_survey_date_text(d), iso).when(d.rlike(ISO_DATE_PATTERN), d)
+    return full.try_cast(T.DateType())
 
 
 def comma_decimal(text, dtype: T.DecimalType) -> Column:

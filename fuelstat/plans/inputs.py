@@ -3,6 +3,9 @@
 Cleaning is a projection, so every job derives the cleaned rows from the raw
 scan it needs; Catalyst prunes the raw columns the job does not use and fuses
 the parsing into the scan's code-generated stage.
+
+In place of a folder of raw tables, every function here, and so every report
+built on them, also takes a kept :class:`Warehouse` and reads its stored tables.
 """
 
 from __future__ import annotations
@@ -11,17 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fuelstat.operators import cleaning, monthly
 from fuelstat.sources import raw
+from fuelstat.sources import warehouse as wh
+from fuelstat.sources.warehouse import Warehouse
 
 
-def cleaned_retail(spark: SparkSession, data_dir: str, keep_source: bool = False) -> DataFrame:
+def cleaned_retail(spark: SparkSession, data_dir: str | Warehouse, keep_source: bool = False) -> DataFrame:
     """Every raw retail line, typed and repaired."""
+    if isinstance(data_dir, Warehouse):
+        return data_dir.table(wh.RETAIL)
     return cleaning.clean_retail(raw.retail_raw(spark, data_dir), keep_source)
 
 
 def cleaned_distribution(
-    spark: SparkSession, data_dir: str, keep_source: bool = False
+    spark: SparkSession, data_dir: str | Warehouse, keep_source: bool = False
 ) -> DataFrame:
     """Wholesale lines with a price, recoded and typed."""
+    if isinstance(data_dir, Warehouse):
+        return data_dir.table(wh.DISTRIBUTION)
     return cleaning.clean_distribution(
         raw.distribution_raw(spark, data_dir),
         raw.state_codes(spark, data_dir),
@@ -30,11 +39,15 @@ def cleaned_distribution(
     )
 
 
-def retail_monthly(spark: SparkSession, data_dir: str, with_count: bool = False) -> DataFrame:
+def retail_monthly(spark: SparkSession, data_dir: str | Warehouse, with_count: bool = False) -> DataFrame:
     """Retail monthly means over the cleaned rows."""
+    if isinstance(data_dir, Warehouse) and not with_count:
+        return data_dir.table(wh.RETAIL_MONTHLY)
     return monthly.retail_monthly_means(cleaned_retail(spark, data_dir), with_count)
 
 
-def distribution_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def distribution_monthly(spark: SparkSession, data_dir: str | Warehouse) -> DataFrame:
     """Wholesale monthly means over the cleaned rows."""
+    if isinstance(data_dir, Warehouse):
+        return data_dir.table(wh.DISTRIBUTION_MONTHLY)
     return monthly.distribution_monthly_means(cleaned_distribution(spark, data_dir))

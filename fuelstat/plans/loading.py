@@ -53,7 +53,7 @@ def build_fuel_warehouse(
     warehouse.create()
     ingest_retail_files(warehouse, retail_folder)
     ingest_distribution_files(warehouse, distribution_path)
-    storage.store_clean_retail(warehouse, warehouse.table(wh.RETAIL_RAW))
+    storage.store_all_retail(warehouse)
     storage.store_clean_distribution(
         warehouse, warehouse.table(wh.DISTRIBUTION_RAW), state_codes, product_codes
     )

@@ -11,8 +11,8 @@ Layout of the stored tables:
 * ``distribution`` -- cleaned wholesale rows as uncompressed ORC.
 * ``retail_monthly``, ``distribution_monthly`` -- the stored monthly means.
 
-Stored aggregates are written to a new version folder and only then pointed
-to by the table, so a failed refresh leaves the previous version readable.
+Whole tables are written to a new version folder and only then pointed to by
+the table, so a failed load or refresh leaves the previous version readable.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ RETAIL_MONTHLY = "retail_monthly"
 DISTRIBUTION_MONTHLY = "distribution_monthly"
 
 DEFAULT_BUCKETS = 8
+
+# Partition folders cannot tell an empty value from a missing one, so an empty
+# product label is stored under this value and read back as empty.
+EMPTY_PRODUCT = "__EMPTY__"
 DATABASE_COMMENT = "Fuel price surveys: retail pump prices and wholesale prices"
 
 # Spark names bucket files part-<task>-<job>_<bucket>.c<n>...; the bucket id
@@ -84,7 +88,11 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         """The stored ``table`` as a DataFrame."""
-        return self.spark.table(self.name(table))
+        stored = self.spark.table(self.name(table))
+        if table != RETAIL:
+            return stored
+        label = F.when(F.col("produto") == EMPTY_PRODUCT, F.lit("")).otherwise(F.col("produto"))
+        return stored.withColumn("produto", label)
 
     def exists(self, table: str) -> bool:
         """True when ``table`` is declared in the database."""
@@ -118,11 +126,22 @@ class Warehouse:
     def _insert(self, df: DataFrame, table: str, overwrite: bool) -> None:
         # insertInto binds by position, so select the target's columns first.
         columns = self.table(table).columns
+        if table == RETAIL:
+            label = F.when(F.col("produto") == "", F.lit(EMPTY_PRODUCT)).otherwise(F.col("produto"))
+            df = df.withColumn("produto", label)
         df.select(*columns).write.insertInto(self.name(table), overwrite=overwrite)
 
     def load_raw(self, df: DataFrame, table: str) -> None:
         """Replace a raw table's contents with ``df`` (text columns plus ``arquivo``)."""
-        self._insert(df, table, overwrite=True)
+        self._replace(df, table, "snappy")
+
+    def _replace(self, df: DataFrame, table: str, compression: str) -> None:
+        """Write all rows of ``table`` to a new folder, then point the table at it."""
+        version = f"{self.path(table)}-versions/v-{uuid.uuid4().hex[:12]}"
+        columns = [F.col(f.name).cast(f.dataType) for f in self.table(table).schema]
+        df.select(*columns).write.format("orc").option("compression", compression).save(version)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
     def _clustered(self, df: DataFrame) -> DataFrame:
         # Route each (product, bucket) to one write task, so each bucket of a
@@ -137,13 +156,22 @@ class Warehouse:
         with session_settings(self.spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
             self._insert(self._clustered(cleaned), RETAIL, overwrite=True)
 
+    def keep_products(self, loaded: DataFrame) -> None:
+        """Drop the product partitions of the retail table that no row of ``loaded`` belongs to."""
+        labels = {row["produto"] for row in loaded.select("produto").distinct().collect()}
+        for row in self.table(RETAIL).select("produto").distinct().collect():
+            if (label := row["produto"]) not in labels:
+                value = (EMPTY_PRODUCT if label == "" else label or "").replace("'", "\\'")
+                spec = "NULL" if label is None else f"'{value}'"
+                self.spark.sql(f"ALTER TABLE {self.name(RETAIL)} DROP IF EXISTS PARTITION (produto = {spec})")
+
     def append_retail(self, cleaned: DataFrame) -> None:
         """Append cleaned rows to the retail table; a rerun appends again."""
         self._insert(self._clustered(cleaned), RETAIL, overwrite=False)
 
     def write_distribution(self, cleaned: DataFrame) -> None:
         """Replace the whole cleaned wholesale table."""
-        self._insert(cleaned, DISTRIBUTION, overwrite=True)
+        self._replace(cleaned, DISTRIBUTION, "none")
 
     def materialize(self, df: DataFrame, table: str) -> DataFrame:
         """Store ``df`` as ``table`` for reuse by name, replacing any earlier version.
@@ -179,9 +207,9 @@ class Warehouse:
     def layout(self, table: str = RETAIL) -> DataFrame:
         """Per product partition: files, bytes, rows and the largest and smallest bucket."""
         per_file = (
-            self.table(table)
+            self.spark.table(self.name(table))
             .select(
-                "produto",
+                F.when(F.col("produto") == EMPTY_PRODUCT, F.lit("")).otherwise(F.col("produto")).alias("produto"),
                 F.col("_metadata.file_path").alias("file_path"),
                 F.col("_metadata.file_size").alias("file_size"),
                 F.col("_metadata.file_name").alias("file_name"),
