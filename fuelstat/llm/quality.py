@@ -151,7 +151,7 @@ def quality_score(forest: boosting.Forest | None, counts: Column) -> Column:
 
 
 def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` with ``statistics``, ``base_failed``, ``score`` and ``kept``.
+    """``docs`` with ``statistics``, ``base_failed``, ``score`` and ``kept``, in place of any columns of these names.
 
     A text without words (null, empty, blank) fails the hard rules.
     """
@@ -170,7 +170,8 @@ def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> D
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, columns unchanged."""
-    return judge(docs, labels).where("kept").select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    return judge(whole, labels).where("kept").select("_row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
