@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 #: Pieces whose ids are remembered per process; later ones are encoded each time they occur in a batch.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -32,20 +32,28 @@ class Encoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        #: Little-endian unsigned integers of two bytes if all ids fit.
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes | None] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as the bytes of an array of ``dtype``."""
         split = [text.split(" ") for text in texts]
         known = self.known
         fresh = list({p for pieces in split for p in pieces[1:]}.difference(known))
         # a piece that ends in white space may merge with the space after it
         safe = [p for p in fresh if p and not p[-1].isspace()]
-        found = dict.fromkeys(fresh) | dict(zip(safe, self._encode([f" {p}" for p in safe])))
+        # a comma or full stop after a letter is a token of its own
+        stems = {p: p[:-1] for p in safe if p[-1] in ",." and p[-2:-1].isalpha()}
+        whole = list({stems.get(p, p) for p in safe}.difference(known))
+        found = dict.fromkeys(fresh) | dict(zip(whole, self._encode([f" {p}" for p in whole])))
+        for p, stem in stems.items():
+            found[p] = (found[stem] if stem in found else known[stem]) + self.marks[p[-1]]
         if len(known) < REMEMBERED_PIECES:
             known.update(found)
         else:
@@ -66,3 +74,7 @@ def encoder(tokenizer: str) -> Encoder:
     """The process's encoder for a tokenizer's JSON text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer)
+
+
+def count_tokens(encode: Encoder, texts: list[str]) -> list[int]:
+    return [len(ids) // encode.dtype.itemsize for ids in encode.encode(texts)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelstat.llm.encoding import Encoder, encoder
+from fuelstat.llm.encoding import Encoder, count_tokens, encoder
 from fuelstat.session import cut_lineage
 
 #: Characters per leaf at least, but for the last leaf.
@@ -85,7 +85,7 @@ class CountTree:
             region += self.leaves[last]
         self.encoded_chars += len(region)
         for k in range(first, last + 1):
-            self._set(k, region if k == first else "", len(encode.encode([region])[0]) // 4 if k == first else 0)
+            self._set(k, region if k == first else "", count_tokens(encode, [region])[0] if k == first else 0)
 
     def _set(self, leaf: int, text: str, tokens: int) -> None:
         self.leaves[leaf] = text
@@ -103,7 +103,7 @@ def count_leaves(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer)
         for batch in batches:
             for start in range(0, len(batch), CHUNK):
                 part = batch.slice(start, CHUNK)
@@ -111,7 +111,7 @@ def count_leaves(docs: DataFrame, tokenizer: str) -> DataFrame:
                 flat = [leaf for own in leaves for leaf in own]
                 ends = np.cumsum([0, *map(len, leaves)]).astype(np.int32)
                 chars = np.array([len(leaf) for leaf in flat], np.int32)
-                tokens = np.array([len(ids) // 4 for ids in encode(flat)], np.int32)
+                tokens = np.array(count_tokens(encode, flat), np.int32)
                 lists = [pa.ListArray.from_arrays(ends, values) for values in (chars, tokens)]
                 yield pa.record_batch([part.column(0), *lists], ["doc_id", "leaf_chars", "leaf_tokens"])
 

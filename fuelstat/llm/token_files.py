@@ -1,7 +1,8 @@
 """Write a corpus as flat files of token ids, and read documents back from them.
 
 A part of the corpus is two files: ``.bin`` holds the ids of its documents one
-after the other, as little-endian unsigned 32-bit integers, and ``.idx`` holds
+after the other, as little-endian unsigned integers (of 16 bits if the whole
+vocabulary fits, else of 32, as the manifest says), and ``.idx`` holds
 64-bit integers, first the ids of the documents and then the ends of their
 tokens in the ``.bin`` file. Parts follow each other in ascending order of
 doc_id. The manifest lists them, with the number of tokens before each part
@@ -33,11 +34,11 @@ from fuelstat.session import cut_lineage, new_run_folder
 END_ID = 0
 #: Documents encoded at a time.
 CHUNK = 500
-MANIFEST = "part int, path string, n_docs long, n_tokens long"
+MANIFEST = "part int, path string, id_bytes int, n_docs long, n_tokens long"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """Encode whole texts into ``folder`` and return the manifest: part, path, n_docs, n_tokens, first_token.
+    """Encode whole texts into ``folder`` and return the manifest: part, path, id_bytes, n_docs, n_tokens, first_token.
 
     ``folder`` is a path or URI that every executor can write, ``tokenizer``
     the JSON text of a tokenizer. A null text counts as empty and is only its end id.
@@ -48,23 +49,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         part = TaskContext.get().partitionId()
         path = f"{root}/tokens-{part:06d}-{uuid.uuid4().hex[:12]}"
         store.create_dir(root)
-        end = np.array([end_id], "<u4").tobytes()
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer)
+        end = np.array([end_id], encode.dtype).tobytes()
         doc_ids, sizes = [], []
         with store.open_output_stream(f"{path}.bin") as out:
             for batch in batches:
                 doc_ids += batch.column(0).to_pylist()
                 for start in range(0, len(batch), CHUNK):
-                    for ids in encode([t or "" for t in batch.column(1).slice(start, CHUNK).to_pylist()]):
+                    for ids in encode.encode([t or "" for t in batch.column(1).slice(start, CHUNK).to_pylist()]):
                         out.write(ids + end)
-                        sizes.append(len(ids) // 4 + 1)
+                        sizes.append(len(ids) // len(end) + 1)
         with store.open_output_stream(f"{path}.idx") as out:
             out.write(np.array([doc_ids, np.cumsum(sizes)], "<i8").tobytes())
         if doc_ids:
-            yield pa.RecordBatch.from_pylist(
-                [{"part": part, "path": path, "n_docs": len(doc_ids), "n_tokens": sum(sizes)}],
-                schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]),
-            )
+            row = [[part], [path], [len(end)], [len(doc_ids)], [sum(sizes)]]
+            types = [pa.int32(), pa.string(), pa.int32(), pa.int64(), pa.int64()]
+            names = ["part", "path", "id_bytes", "n_docs", "n_tokens"]
+            yield pa.record_batch([pa.array(v, t) for v, t in zip(row, types)], names)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     manifest = cut_lineage(ordered.mapInArrow(write, MANIFEST))
@@ -82,8 +83,11 @@ def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
             with store.open_input_file(f"{part['path']}.idx") as file:
                 doc_ids, ends = np.frombuffer(file.read(), "<i8").reshape(2, -1)
             starts = np.append(0, ends[:-1])
-            with pa.memory_map(f"{part['path']}.bin") if local else store.open_input_file(f"{part['path']}.bin") as file:
-                sums = [crc32(file.read_at(int(4 * (b - a)), int(4 * a))) for a, b in zip(starts, ends)]
+            size, dtype = part["id_bytes"], f"<u{part['id_bytes']}"
+            path = f"{part['path']}.bin"
+            with pa.memory_map(path) if local else store.open_input_file(path) as file:
+                ids = (np.frombuffer(file.read_at(int(size * (b - a)), int(size * a)), dtype) for a, b in zip(starts, ends))
+                sums = [crc32(own.astype("<u4").tobytes()) for own in ids]
             yield pa.record_batch(
                 [doc_ids, starts + part["first_token"], ends - starts, pa.array(sums, pa.int64())],
                 ["doc_id", "start", "n_tokens", "ids_crc32"],
