@@ -10,10 +10,11 @@ represented by one of them from the start, so thousands of copies cost no pairs.
 
 A bucket is not expanded into all its pairs. It forms a star: its members are
 compared with one centre, on their full sets. Buckets whose members are not yet
-all connected form further stars around other centres. After a few turns only
-members that resemble hardly anyone are left outside, and these are compared
-with everyone in their buckets from whom they are still apart. So no link
-between two texts of a bucket is lost that would join two groups.
+all connected form another star around another centre. Then only members that
+resemble hardly anyone are left outside. Each of these is compared with all
+documents that it can reach through such buckets, block by block inside tasks
+that return nothing but links. So no link between two texts of a bucket is lost
+that would join two groups.
 """
 
 from __future__ import annotations
@@ -30,14 +31,16 @@ from pyspark.sql import functions as F
 
 from fuelstat.llm import tables
 from fuelstat.llm.shingles import shingle_set
-from fuelstat.operators.components import link_components
+from fuelstat.operators.components import connected_components, link_components
 from fuelstat.session import cut_lineage
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BINS = 256
 BANDS, BAND_BINS = 42, 6
-STAR_TURNS = 3
+STAR_TURNS = 2
+#: Texts per side of a block in which outsiders and members are compared.
+BLOCK = 1000
 
 _ORDERS = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)
 _MIX = np.random.default_rng(13).integers(1, 1 << 62, (BANDS, BAND_BINS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,6 +103,54 @@ def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent:
     return pairs.join(text_b, "b").join(text_a, "a").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def compare_blocks(apart: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """(a, b) links between documents of different groups that shared buckets connect.
+
+    ``apart`` holds (doc_id, key, group) of buckets with several groups. In
+    each connected set of buckets, the documents outside its largest group are
+    compared with all of it. Both sides are cut into blocks, so no task holds
+    more than two of them, however large the set is.
+    """
+
+    def links(table: pa.Table) -> pa.Table:
+        ids, groups, outside = (table[c].to_numpy() for c in ("doc_id", "group", "outside"))
+        sets = [shingle_set(t.as_py(), shingle_words) for t in table["text"]]
+        sizes = np.array(list(map(len, sets)))
+        inside = np.flatnonzero(~outside)
+        shingles = np.concatenate([sets[k] for k in inside] or [np.empty(0, np.uint64)])
+        owners = np.repeat(inside, sizes[inside])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], owners[order]
+        pairs = []
+        for k in np.flatnonzero(outside):
+            begin, end = (np.searchsorted(shingles, sets[k], side) for side in ("left", "right"))
+            n = end - begin
+            hits = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+            both = np.bincount(owners[hits], minlength=len(ids))
+            alike = (both > 0) & (100 * both >= min_percent * (sizes + sizes[k] - both)) & (groups != groups[k])
+            pairs += [(ids[k], ids[j]) for j in np.flatnonzero(alike)]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    region = connected_components(apart, node="doc_id", key="key").withColumnRenamed("component", "region")
+    placed = cut_lineage(apart.select("doc_id", "group").distinct().join(region, "doc_id"))
+    sizes = placed.groupBy("region", "group").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy(F.col("region").alias("_r")).agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most")
+    )
+    placed = placed.join(sizes, F.col("region") == F.col("_r"))
+    blocks = lambda n: F.ceil(n / F.lit(BLOCK)).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    columns = ["doc_id", "group", "region"]
+    n_outside = F.col("n") - F.col("most")
+    members = placed.select(*columns, F.lit(False).alias("outside"), own(F.col("n")).alias("x"), every(n_outside).alias("y"))
+    outsiders = placed.where(F.col("group") != F.col("largest")).select(
+        *columns, F.lit(True).alias("outside"), every(F.col("n")).alias("x"), own(n_outside).alias("y")
+    )
+    return members.unionAll(outsiders).join(texts, "doc_id").groupBy("region", "x", "y").applyInArrow(links, "a long, b long")
+
+
 def group_texts(docs: DataFrame, sketches: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """(node, component) for the documents of ``sketches`` that are linked with others; their sets must all differ."""
     banded = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
@@ -109,35 +160,30 @@ def group_texts(docs: DataFrame, sketches: DataFrame, shingle_words: int, min_pe
     texts = cut_lineage(
         docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(candidates, "doc_id", "left_semi")
     )
-    groups = None
+    apart, groups = members.withColumn("group", F.col("doc_id")), None
     for turn in range(STAR_TURNS + 1):
-        if groups is None:
-            apart = members.withColumn("group", F.col("doc_id"))
-        else:
-            apart = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-                *members.columns, F.coalesce("component", "doc_id").alias("group")
-            )
-            whole = apart.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"))
-            apart = apart.join(whole.where("g < h").select("key"), "key")
         if turn < STAR_TURNS:
             me = F.struct("doc_id", "n_shingles", "group")
             centres = apart.groupBy("key").agg(F.min_by(me, F.xxhash64(F.lit(turn), "doc_id")).alias("c"))
-        else:
-            largest = apart.groupBy("key").agg(F.mode("group", True).alias("g"))
-            centres = apart.join(largest, "key").where(F.col("group") != F.col("g")).select(
-                "key", F.struct("doc_id", "n_shingles", "group").alias("c")
+            similar_size = 100 * F.least("n_shingles", "c.n_shingles") >= min_percent * F.greatest("n_shingles", "c.n_shingles")
+            pairs = (
+                apart.join(centres, "key")
+                .where((F.col("group") != F.col("c.group")) & similar_size)
+                .select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"))
+                .distinct()
             )
-        pairs = (
-            apart.join(centres, "key")
-            .where(F.col("group") != F.col("c.group"))
-            .where(100 * F.least("n_shingles", "c.n_shingles") >= min_percent * F.greatest("n_shingles", "c.n_shingles"))
-            .select(F.least("doc_id", "c.doc_id").alias("a"), F.greatest("doc_id", "c.doc_id").alias("b"))
-            .distinct()
-        )
-        links = confirm(pairs, texts, shingle_words, min_percent)
+            links = confirm(pairs, texts, shingle_words, min_percent)
+        else:
+            links = compare_blocks(apart, texts, shingle_words, min_percent)
         if groups is not None:
             links = links.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = link_components(links)
+        if turn < STAR_TURNS:
+            grouped = members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+                *members.columns, F.coalesce("component", "doc_id").alias("group")
+            )
+            whole = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"))
+            apart = cut_lineage(grouped.join(whole.where("g < h").select("key"), "key"))
     return groups
 
 
