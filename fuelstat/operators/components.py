@@ -36,6 +36,15 @@ def _round(links: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one other at most, and on none that hangs itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionAll(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.sum("holds").alias("holds"))
+    return nodes.where("hangs > 1 or (hangs = 1 and holds > 0)").isEmpty()
+
+
 def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component): the smallest node that each linked node can reach, itself included.
 
@@ -45,9 +54,9 @@ def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
     )
-    links, seen = cut_lineage(links.distinct()), None
-    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != seen:
-        links, seen = cut_lineage(_round(links)), now
+    links = cut_lineage(links.distinct())
+    while not _settled(links):
+        links = cut_lineage(_round(links))
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
 
