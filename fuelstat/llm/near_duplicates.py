@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BINS = 256
 BANDS, BAND_BINS = 42, 6
-STAR_TURNS = 2
+STAR_TURNS = 1
 #: Texts per side of a block in which outsiders and members are compared.
 BLOCK = 1000
 
