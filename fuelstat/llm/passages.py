@@ -1,10 +1,14 @@
 """Remove passages that an earlier document already has, byte for byte.
 
 Every stretch of ``MIN_BYTES`` bytes is judged: it goes if it also starts in a
-document with a smaller id. The stretches of a text are dealt out by the
-smallest hash among the short strings inside them. Equal stretches so meet in
-one place wherever they occur, and neighbours mostly stay together in one piece
-of text. Equal pieces are merged first, whatever their number.
+document with a smaller id. The stretches of a text are dealt out by their
+anchor, the smallest hash among the short strings inside them. Equal stretches
+so meet in one place wherever they occur, and neighbours mostly stay together in
+one piece of text.
+
+Little of a corpus repeats, so pieces travel only where they have to. Of texts
+that are equal as a whole, the first stands for all. Packed hashes then tell
+which anchors occur in two documents, and only the pieces of those are compared.
 
 Within a place, the suffixes of all pieces are sorted, and the common prefixes
 of neighbouring suffixes are derived from the Burrows-Wheeler transform: strings
@@ -19,35 +23,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from fuelstat.llm import tables
 
 MIN_BYTES = 50
 #: Bytes of the short strings whose hashes deal the stretches out.
 ANCHOR_BYTES = 20
-#: Pieces are merged in so many groups per shuffle partition.
-GROUPS_PER_PARTITION = 4
+#: Anchors are dealt to so many places per shuffle partition.
+PLACES_PER_PARTITION = 4
+#: Documents cut at a time.
+CHUNK = 500
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
-def cut_pieces(text: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """(anchor, start, piece): every stretch of ``MIN_BYTES`` lies in exactly one piece, with its anchor's hash."""
+def cut_pieces(text: bytes, n_places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(anchors, starts, ends) of a text's pieces: every stretch of ``MIN_BYTES`` lies in exactly one.
+
+    The upper 32 bits of an anchor are its place, below ``n_places``.
+    """
     if len(text) < MIN_BYTES:
-        return
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     eights = np.ascontiguousarray(sliding_window_view(np.frombuffer(text, np.uint8), 8)).view("<u8")[:, 0]
     n = len(text) - ANCHOR_BYTES + 1
     hashes = sum(eights[k : k + n] * m for k, m in zip((0, 8, ANCHOR_BYTES - 8), _MIX))
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * _MIX[0]
-    anchors = sliding_window_view(hashes, MIN_BYTES - ANCHOR_BYTES + 1).argmin(axis=1)
-    anchors += np.arange(len(anchors))
-    starts = np.append(0, np.flatnonzero(np.diff(anchors)) + 1)
-    ends = np.append(starts[1:], len(anchors)) - 1 + MIN_BYTES
-    for anchor, start, end in zip(hashes[anchors[starts]].view(np.int64).tolist(), starts.tolist(), ends.tolist()):
-        yield anchor, start, text[start:end]
+    least, width = (hashes ^ (hashes >> np.uint64(29))) * _MIX[0], 1
+    while width < MIN_BYTES - ANCHOR_BYTES + 1:  # the smallest of 1, 2, 4, ... neighbours
+        step = min(width, MIN_BYTES - ANCHOR_BYTES + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+    ends = np.append(starts[1:], len(least)) - 1 + MIN_BYTES
+    mixed = (least[starts] ^ (least[starts] >> np.uint64(32))) * _MIX[1]
+    low, place = mixed >> np.uint64(32), (mixed ^ (mixed >> np.uint64(31))) % np.uint64(n_places)
+    return (place << np.uint64(32) | low).view(np.int64), starts, ends
 
 
 def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +73,10 @@ def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends[bases + lengths] = True
     symbols = np.where(ends, 0, text.astype(np.int64) + 1)
 
-    rank, width = symbols, 1
-    while width < MIN_BYTES:  # suffixes sorted by their first 1, 2, 4, ... bytes
+    ahead = np.append(symbols, np.zeros(6, np.int64))
+    rank = sum(ahead[k : k + len(text)] * 257 ** (6 - k) for k in range(7))
+    rank, width = np.unique(rank, return_inverse=True)[1], 7
+    while width < MIN_BYTES:  # suffixes sorted by their first 7, 14, 28, ... bytes
         after = np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))[: len(rank)]
         rank = np.unique(rank * (len(text) + 257) + after, return_inverse=True)[1]
         width *= 2
@@ -92,52 +108,127 @@ def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return starts, classes[starts]
 
 
+def shared_anchors(texts: DataFrame, n_places: int) -> DataFrame:
+    """(doc_id, anchors): those anchors of each document that another one has too, and by chance a few more.
+
+    ``texts`` has doc_id and text, as bytes. A task sends an anchor to its
+    place once per batch, however many documents of the batch have it: these
+    know already that it is shared, and their answers are spread over all places.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(cut_pieces(t.as_py() or b"", n_places)[0]) for t in batch.column(1)]
+            doc_ids = np.repeat(batch.column(0).to_numpy(), list(map(len, found)))
+            anchors = np.concatenate(found or [np.empty(0, np.int64)])
+            if not len(anchors):
+                continue
+            order = np.argsort(anchors, kind="stable")
+            anchors, doc_ids = anchors[order], doc_ids[order]
+            first = np.append(True, anchors[1:] != anchors[:-1])
+            for known, chosen in ((False, first), (True, ~first | np.append(~first[1:], False))):
+                own, places = anchors[chosen], anchors[chosen] >> 32
+                starts = np.flatnonzero(np.append(True, places[1:] != places[:-1])) if len(own) else np.empty(0, int)
+                ends = np.append(starts, len(own)).astype(np.int32)
+                place = places[starts]
+                lists = [pa.ListArray.from_arrays(ends, v) for v in (own.astype(np.int32), doc_ids[chosen])]
+                target = (place + int(doc_ids[0])) % n_places if known else place
+                yield pa.record_batch(
+                    [pa.array(target), pa.array(place), pa.array([known] * len(place), pa.bool_()), *lists],
+                    ["target", "place", "known", "marks", "doc_ids"],
+                )
+
+    def answer(table: pa.Table) -> pa.Table:
+        n = pc.list_value_length(table["marks"]).to_numpy()
+        marks, doc_ids = (pc.list_flatten(table[c]).to_numpy() for c in ("marks", "doc_ids"))
+        anchors = np.repeat(table["place"].to_numpy(), n) << 32 | marks.astype(np.int64) & 0xFFFFFFFF
+        shared = np.repeat(table["known"].to_numpy(), n)
+        _, name, times = np.unique(anchors[~shared], return_inverse=True, return_counts=True)
+        shared[~shared] = times[name] > 1
+        return pa.table({"doc_id": doc_ids[shared], "anchor": anchors[shared]})
+
+    return (
+        texts.select("doc_id", "text")
+        .mapInArrow(deal, "target long, place long, known boolean, marks array<int>, doc_ids array<long>")
+        .groupBy("target")
+        .applyInArrow(answer, "doc_id long, anchor long")
+        .groupBy("doc_id")
+        .agg(F.collect_list("anchor").alias("anchors"))
+    )
+
+
 def _first_documents(table: pa.Table) -> pa.Table:
-    """(piece, firsts): for each stretch of each piece the smallest id of a document that has it."""
-    pieces, first = table["piece"].to_pylist(), table["first"].to_numpy()
+    """(piece_key, runs): for the stretches of each piece the smallest id of a document that has them, run by run."""
+    smallest: dict[bytes, int] = {}
+    for piece, first in zip(table["piece"].to_pylist(), table["first"].to_pylist()):
+        smallest[piece] = min(first, smallest.get(piece, first))
+    pieces = list(smallest)
     _, classes = equal_stretches(pieces)
     n = np.array(list(map(len, pieces))) - MIN_BYTES + 1
-    smallest = np.full(classes.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, classes, np.repeat(first, n))
-    firsts = pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), smallest[classes])
-    return pa.table({"piece": table["piece"].combine_chunks(), "firsts": firsts})
+    owner = np.repeat(np.arange(len(pieces)), n)
+    firsts = np.full(classes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(firsts, classes, np.array(list(smallest.values()))[owner])
+    firsts = firsts[classes]
+    starts = np.flatnonzero(np.append(True, (firsts[1:] != firsts[:-1]) | (owner[1:] != owner[:-1])))
+    offset = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+    last = offset[np.append(starts[1:], len(owner)) - 1]
+    runs = pa.StructArray.from_arrays(
+        [pa.array(offset[starts], pa.int32()), pa.array(last + MIN_BYTES, pa.int32()), pa.array(firsts[starts])],
+        ["start", "end", "first"],
+    )
+    ends = np.searchsorted(owner[starts], np.arange(len(pieces) + 1)).astype(np.int32)
+    keys = pa.array(map(xxh3_128_digest, pieces), pa.binary())
+    return pa.table({"piece_key": keys, "runs": pa.ListArray.from_arrays(ends, runs)})
+
 
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """(doc_id, spans): the bytes, from start to before end, that also stand in a document with a smaller id.
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
-    """(doc_id, repeats): starts of the stretches in each document that also start in one with a smaller id."""
+    ``texts`` has doc_id and text, as bytes. Spans may overlap.
+    """
+    n_places = PLACES_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
+        for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            if shared.is_valid:
+                text = text.as_py()
+                anchors, starts, ends = cut_pieces(text, n_places)
+                chosen = np.isin(anchors, shared.values.to_numpy())
+                for anchor, start, end in zip(*(x[chosen].tolist() for x in (anchors, starts, ends))):
+                    yield doc_id, anchor >> 32, start, text[start:end]
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if rows := list(cut_pieces(text.as_py() or b"")):
-                    anchor, start, piece = zip(*rows)
-                    yield pa.record_batch(
-                        [
-                            pa.array([doc_id] * len(rows), pa.int64()),
-                            pa.array(anchor, pa.int64()),
-                            pa.array(start, pa.int64()),
-                            pa.array(piece, pa.binary()),
-                        ],
-                        ["doc_id", "anchor", "start", "piece"],
-                    )
-
-    pieces = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        cut, "doc_id long, anchor long, start long, piece binary"
-    )
-    n_groups = GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            firsts: dict[tuple[int, bytes], int] = {}
+            for doc_id, place, _, piece in pieces(batch):
+                firsts[place, piece] = min(doc_id, firsts.get((place, piece), doc_id))
+            place, piece = zip(*firsts) if firsts else ((), ())
+            columns = [pa.array(place, pa.int64()), pa.array(piece, pa.binary()), pa.array(firsts.values(), pa.int64())]
+            yield pa.record_batch(columns, ["place", "piece", "first"])
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), CHUNK):
+                rows = [(doc_id, start, xxh3_128_digest(piece)) for doc_id, _, start, piece in pieces(batch.slice(at, CHUNK))]
+                columns = zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.int32(), pa.binary()))
+                yield pa.record_batch([pa.array(c, kind) for c, kind in columns], ["doc_id", "at", "piece_key"])
+
+    shared = shared_anchors(texts, n_places).withColumnRenamed("doc_id", "_id")
+    chosen = texts.join(shared, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "anchors")
     firsts = (
-        pieces.groupBy("anchor", "piece")
-        .agg(F.min("doc_id").alias("first"))
-        .groupBy(F.pmod("anchor", F.lit(n_groups)).alias("place"))
-        .applyInArrow(_first_documents, "piece binary, firsts array<long>")
+        chosen.mapInArrow(distinct, "place long, piece binary, first long")
+        .groupBy("place")
+        .applyInArrow(_first_documents, "piece_key binary, runs array<struct<start int, end int, first long>>")
     )
-    repeats = F.filter(F.transform("firsts", lambda d, i: F.when(d < F.col("doc_id"), F.col("start") + i)), F.isnotnull)
+    earlier = F.filter("runs", lambda run: run["first"] < F.col("doc_id"))
+    span = lambda run: F.struct((F.col("at") + run["start"]).alias("start"), (F.col("at") + run["end"]).alias("end"))
     return (
-        pieces.join(firsts, "piece")
-        .select("doc_id", repeats.alias("repeats"))
-        .where(F.size("repeats") > 0)
+        chosen.mapInArrow(located, "doc_id long, at int, piece_key binary")
+        .join(firsts, "piece_key")
+        .select("doc_id", F.transform(earlier, span).alias("spans"))
+        .where(F.size("spans") > 0)
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
+        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
 
 
@@ -152,24 +243,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, repeats in zip(batch.column(1), batch.column(2)):
+            for text, is_copy, spans in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3)):
                 text = np.frombuffer(text.as_py() or b"", np.uint8)
-                steps = np.zeros(len(text) + 1, np.int64)
-                if repeats.is_valid:
-                    starts = repeats.values.to_numpy()
-                    steps += np.bincount(starts, minlength=len(steps)) - np.bincount(starts + MIN_BYTES, minlength=len(steps))
-                gone = np.cumsum(steps)[:-1] > 0
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((text[~gone].tobytes(), len(text), int(gone.sum()), spans))
+                gone = np.full(len(text), is_copy and len(text) >= MIN_BYTES)
+                if spans.is_valid:
+                    starts, ends = (np.bincount(spans.values.field(k).to_numpy(), minlength=len(text) + 1) for k in (0, 1))
+                    gone |= np.cumsum(starts - ends)[:-1] > 0
+                n_spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                rows.append((text[~gone].tobytes(), len(text), int(gone.sum()), n_spans))
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * 4, kinds)]
             yield pa.record_batch([batch.column(0), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    found = repeated_stretches(docs).withColumnRenamed("doc_id", "_id")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    originals = texts.groupBy(F.unhex(F.md5("text")).alias("key")).agg(F.min("doc_id").alias("_first")).select("_first")
+    # only left joins on doc_id follow, so the texts are shuffled once for all of them
+    texts = texts.join(originals, F.col("doc_id") == F.col("_first"), "left")
+    is_copy = F.col("_first").isNull()
+    found = repeated_spans(texts.select("doc_id", F.when(~is_copy, F.col("text")).alias("text")))
     return (
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-        .join(found, F.col("doc_id") == F.col("_id"), "left")
-        .select("doc_id", "text", "repeats")
+        texts.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+        .select("doc_id", "text", is_copy.alias("is_copy"), "spans")
         .mapInArrow(removed, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     )
 
