@@ -20,6 +20,7 @@ is not settled by then is long enough, and marks equal stretches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
+from zstandard import compress, decompress
 
 from fuelstat.llm import tables
 
@@ -83,7 +85,7 @@ def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     suffixes = np.argsort(rank, kind="stable")
     place = np.empty(len(text), np.int64)
     place[suffixes] = np.arange(len(text))
-    transform, back = symbols[suffixes - 1], place[suffixes - 1]
+    transform, back = symbols[suffixes - 1].astype(np.uint16), place[suffixes - 1]
 
     settled = np.zeros(len(text) + 1, bool)
     settled[0] = True
@@ -94,12 +96,14 @@ def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             rows, interval = rows[inside], interval[inside]
         if not len(rows):
             break
-        order = np.argsort(back[rows])
-        reached, label = back[rows][order], (interval * 258 + transform[rows])[order]
-        last = np.append(label[1:] != label[:-1], True)
-        name = np.cumsum(last) - last
-        fresh = ~settled[reached[last] + 1]
-        settled[reached[last] + 1] = True
+        order = np.argsort(transform[rows], kind="stable")  # intervals stay together and in order
+        rows, interval = rows[order], interval[order]
+        reached, label = back[rows], interval * 258 + transform[rows]
+        first = np.append(True, label[1:] != label[:-1])
+        name = np.cumsum(first) - 1
+        ends = np.maximum.reduceat(reached, np.flatnonzero(first)) + 1
+        fresh = ~settled[ends]
+        settled[ends] = True
         rows, interval = reached[fresh[name]], name[fresh[name]]
 
     classes = np.cumsum(settled[:-1])[place]
@@ -160,8 +164,11 @@ def shared_anchors(texts: DataFrame, n_places: int) -> DataFrame:
 def _first_documents(table: pa.Table) -> pa.Table:
     """(piece_key, runs): for the stretches of each piece the smallest id of a document that has them, run by run."""
     smallest: dict[bytes, int] = {}
-    for piece, first in zip(table["piece"].to_pylist(), table["first"].to_pylist()):
-        smallest[piece] = min(first, smallest.get(piece, first))
+    for row in table.to_pylist():
+        joined, end = decompress(row["pieces"]), 0
+        for length, first in zip(row["lengths"], row["firsts"]):
+            piece, end = joined[end : end + length], end + length
+            smallest[piece] = min(first, smallest.get(piece, first))
     pieces = list(smallest)
     _, classes = equal_stretches(pieces)
     n = np.array(list(map(len, pieces))) - MIN_BYTES + 1
@@ -195,16 +202,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 anchors, starts, ends = cut_pieces(text, n_places)
                 chosen = np.isin(anchors, shared.values.to_numpy())
                 for anchor, start, end in zip(*(x[chosen].tolist() for x in (anchors, starts, ends))):
-                    yield doc_id, anchor >> 32, start, text[start:end]
+                    yield doc_id, anchor, start, text[start:end]
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts: dict[tuple[int, bytes], int] = {}
-            for doc_id, place, _, piece in pieces(batch):
-                firsts[place, piece] = min(doc_id, firsts.get((place, piece), doc_id))
-            place, piece = zip(*firsts) if firsts else ((), ())
-            columns = [pa.array(place, pa.int64()), pa.array(piece, pa.binary()), pa.array(firsts.values(), pa.int64())]
-            yield pa.record_batch(columns, ["place", "piece", "first"])
+            for doc_id, anchor, _, piece in pieces(batch):
+                firsts[anchor, piece] = min(doc_id, firsts.get((anchor, piece), doc_id))
+            rows = []
+            for place, own in groupby(sorted(firsts), key=lambda key: key[0] >> 32):
+                own = list(own)  # by anchor, so that neighbours overlap and take little room
+                texts = [piece for _, piece in own]
+                rows.append((place, compress(b"".join(texts)), list(map(len, texts)), [firsts[key] for key in own]))
+            kinds = [pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * 4, kinds)]
+            yield pa.record_batch(columns, ["place", "pieces", "lengths", "firsts"])
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +228,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     shared = shared_anchors(texts, n_places).withColumnRenamed("doc_id", "_id")
     chosen = texts.join(shared, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "anchors")
     firsts = (
-        chosen.mapInArrow(distinct, "place long, piece binary, first long")
+        chosen.mapInArrow(distinct, "place long, pieces binary, lengths array<int>, firsts array<long>")
         .groupBy("place")
         .applyInArrow(_first_documents, "piece_key binary, runs array<struct<start int, end int, first long>>")
     )
