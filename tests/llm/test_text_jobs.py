@@ -116,6 +116,22 @@ def test_repeats_match_brute_force(docs):
     assert got == want
 
 
+def test_a_passage_that_all_documents_share_stays_in_the_first_alone(spark):
+    shared = "one passage that stands in every single document of this small corpus. "
+    rows = [(k, f"{k:09d} {shared}{k * 7919:09d}") for k in range(200)]
+    rows += [(200 + k, rows[5][1]) for k in range(50)] + [(250, "short"), (251, "short"), (252, "a" * 500), (253, "a" * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = {r.doc_id: (bytes(r.kept).decode(), r.n_spans) for r in passages.remove_repeats(docs).collect()}
+    assert got[0] == (rows[0][1], 0)
+    digits = lambda k: f"{k:09d}"
+    for k in range(1, 200):
+        kept, n_spans = got[k]
+        assert n_spans == 1 and len(kept) < 20 and digits(k).startswith(kept[:1]) and shared[:50] not in kept
+    assert all(got[k] == ("", 1) for k in range(200, 250))
+    assert got[250] == got[251] == ("short", 0)
+    assert got[252] == ("a" * 500, 0) and got[253] == ("", 1)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(k, "w " * (1 + k * 7 % 50), "abcd"[min(k % 6, 3)]) for k in range(3000)]
     plan = mixing.plan_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
