@@ -62,7 +62,7 @@ class Encoder:
         ids, whole = [], []
         for k, pieces in enumerate(split):
             parts = [heads[k], *map(known.__getitem__, pieces[1:])]
-            if None in parts or len(pieces) > 1 and (not pieces[0] or pieces[0][-1].isspace()):
+            if None in parts or len(pieces) > 1 and pieces[0][-1:].isspace():
                 whole.append(k)
             ids.append(parts)
         again = dict(zip(whole, self._encode([texts[k] for k in whole])))

@@ -48,8 +48,10 @@ class CountTree:
         self.sums = np.zeros((2 * self.size, 2), np.int64)
         self.sums[self.size : self.size + len(self.leaves), 0] = [len(leaf) for leaf in self.leaves]
         self.sums[self.size : self.size + len(tokens), 1] = tokens
-        for k in range(self.size - 1, 0, -1):
-            self.sums[k] = self.sums[2 * k] + self.sums[2 * k + 1]
+        level = self.size
+        while level > 1:
+            self.sums[level // 2 : level] = self.sums[level : 2 * level].reshape(-1, 2, 2).sum(axis=1)
+            level //= 2
         self.encoded_chars = 0
 
     @property
