@@ -62,7 +62,7 @@ def state_price_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means with a real month and a complete series key."""
     rows = inputs.retail_monthly(spark, data_dir)
     return rows.where(is_valid_month("mes") & all_present(*SERIES_KEY)).withColumn(
@@ -81,7 +81,7 @@ def monthly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     bridged. A range frame of exactly one month back over the month index
     finds it within each series' window, so the means are read once.
     """
-    rows = _series_rows(spark, data_dir)
+    rows = series_rows(spark, data_dir)
     previous = F.first("valor_venda_medio").over(_series_window().rangeBetween(-1, -1))
     with_previous = rows.withColumn("anterior", previous)
     change = (exact_ratio("valor_venda_medio", "anterior") - F.lit(1)).cast("decimal(38,6)")
@@ -121,7 +121,7 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     Each priced month looks at the next priced month of its series; the
     months in between are the gaps, so no calendar is joined back.
     """
-    rows = _series_rows(spark, data_dir).where(F.col("valor_venda_medio").isNotNull())
+    rows = series_rows(spark, data_dir).where(F.col("valor_venda_medio").isNotNull())
     following = rows.withColumn("_next", F.lead("_m").over(_series_window()))
     gaps = following.where(F.col("_next") - F.col("_m") > 1).select(
         *SERIES_KEY,
@@ -245,6 +245,16 @@ def municipal_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def municipal_wholesale_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wholesale price per month, municipality and product."""
+    return (
+        inputs.cleaned_distribution(spark, data_dir)
+        .where(all_present(*MUNICIPAL_KEY))
+        .groupBy(*MUNICIPAL_KEY)
+        .agg(exact_mean("preco_medio").alias("media_distribuicao"))
+    )
+
+
 def municipal_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retail-over-wholesale markup per municipality, month and product."""
     retail = (
@@ -253,13 +263,7 @@ def municipal_markup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*MUNICIPAL_KEY)
         .agg(exact_mean("valor_venda").alias("media_venda"))
     )
-    wholesale = (
-        inputs.cleaned_distribution(spark, data_dir)
-        .where(all_present(*MUNICIPAL_KEY))
-        .groupBy(*MUNICIPAL_KEY)
-        .agg(exact_mean("preco_medio").alias("media_distribuicao"))
-    )
-    joined = retail.join(wholesale, list(MUNICIPAL_KEY), "inner")
+    joined = retail.join(municipal_wholesale_means(spark, data_dir), list(MUNICIPAL_KEY), "inner")
     return joined.select(
         *MUNICIPAL_KEY,
         "media_venda",
@@ -323,14 +327,13 @@ def cheapest_municipalities(
     return ranked.where(F.col("posicao") <= k).select("estado", "posicao", "municipio", "media", "n")
 
 
-
 def annual_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year change of each state's mean pump price per product.
 
     Each month is compared with the same calendar month one year before;
     a missing month gives no comparison rather than bridging to another.
     """
-    rows = _series_rows(spark, data_dir)
+    rows = series_rows(spark, data_dir)
     year_before = F.first("valor_venda_medio").over(_series_window().rangeBetween(-12, -12))
     # A month with a row one year before has a non-empty frame.
     present = F.count(F.lit(1)).over(_series_window().rangeBetween(-12, -12))

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstat.functions.parsing import GASOLINE
+from fuelstat.functions.predicates import all_present
+from fuelstat.functions.stats import exact_ratio
 from fuelstat.operators import monthly
 from fuelstat.plans import inputs
 from fuelstat.sources import raw
+from fuelstat.sources.warehouse import Warehouse
 
 DEFAULT_MONTH = "2023-06"
 DEFAULT_PRODUCT = GASOLINE
@@ -98,3 +101,38 @@ def ethanol_advantage(
 ) -> DataFrame:
     """States where ethanol's mean is strictly below ``threshold`` times gasoline's."""
     return monthly.flag_ethanol_advantage(ethanol_parity(spark, data_dir, month), threshold)
+
+
+def market_report(
+    warehouse: Warehouse, month: str = DEFAULT_MONTH, product: str = DEFAULT_PRODUCT
+) -> DataFrame:
+    """One month per state from the stored means: pump and wholesale price, markup, ethanol parity.
+
+    States that either survey covers appear. Only stored tables are read, so the
+    raw tables and delivered files need not exist any more.
+    """
+    spark, state = warehouse.spark, ["regiao", "estado"]
+    chosen = (F.col("mes") == month) & (F.col("produto") == product)
+    retail = inputs.retail_monthly(spark, warehouse).where(chosen)
+    wholesale = inputs.distribution_monthly(spark, warehouse).where(chosen)
+    # Grouping puts the two sides of a state together even where its names are NULL.
+    both = (
+        retail.unionByName(wholesale, allowMissingColumns=True)
+        .groupBy(*state)
+        .agg(*[F.max(c).alias(c) for c in ("valor_venda_medio", "valor_distribuicao_medio")])
+    )
+    markup = F.when(
+        all_present(*state), exact_ratio("valor_venda_medio", "valor_distribuicao_medio")
+    )
+    return (
+        both.join(ethanol_advantage(spark, warehouse, month).drop("mes"), state, "left")
+        .select(
+            *state,
+            "valor_venda_medio",
+            "valor_distribuicao_medio",
+            markup.alias("agio_preco_medio"),
+            "razao_etanol_gasolina",
+            "etanol_vantajoso",
+        )
+        .orderBy(F.col("valor_venda_medio").desc_nulls_last(), *state)
+    )

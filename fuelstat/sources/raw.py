@@ -1,8 +1,8 @@
 """Raw survey tables kept as Parquet files in one folder.
 
-A folder holds ``retail_raw``, ``distribution_raw`` and the two recoding
-dictionaries ``state_codes`` and ``product_codes``, one ``<name>.parquet``
-each. Readers select the declared columns by name, so column pruning and
+A folder holds ``retail_raw``, ``distribution_raw``, the two recoding
+dictionaries ``state_codes`` and ``product_codes``, and the yearbook tables
+``consumer_prices`` and ``state_population``, one ``<name>.parquet`` each. Readers select the declared columns by name, so column pruning and
 filters reach the Parquet scan.
 """
 
@@ -41,3 +41,15 @@ def state_codes(spark: SparkSession, folder: str) -> DataFrame:
 def product_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Wholesale product names that map to the retail product codes."""
     return read_table(spark, folder, "product_codes", PRODUCT_CODE_COLUMNS)
+
+
+def consumer_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer price index by month."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/consumer_prices.parquet")
+    return df.select("mes", F.col("indice").cast("decimal(10,4)"))
+
+
+def state_population(spark: SparkSession, folder: str) -> DataFrame:
+    """People living in each state, by month."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/state_population.parquet")
+    return df.select("mes", "estado", F.col("populacao").cast("bigint"))

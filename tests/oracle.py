@@ -9,7 +9,14 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("retail_raw", "distribution_raw", "state_codes", "product_codes")
+TABLES = (
+    "retail_raw",
+    "distribution_raw",
+    "state_codes",
+    "product_codes",
+    "consumer_prices",
+    "state_population",
+)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -22,22 +29,29 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def _norm(v, places: int = 9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else v
-    return v
+def _parts(row: tuple) -> tuple[tuple, list[float]]:
+    """A row's exact values, with a mark in place of each float, and its floats."""
+    numbers = [v for v in row if isinstance(v, float) and not math.isnan(v)]
+    exact = tuple(
+        ("float", str(v) if math.isnan(v) else "") if isinstance(v, float)
+        else v.normalize() if isinstance(v, Decimal)
+        else v
+        for v in row
+    )
+    return exact, numbers
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, float_places: int = 9) -> None:
+    """The same rows in any order, repeats included; floats may differ by one unit of the last place."""
     names, expected = duckdb_rows(data_dir, sql)
     assert spark_df.columns == names, (spark_df.columns, names)
-    got = [tuple(_norm(v, float_places) for v in r) for r in spark_df.collect()]
-    want = [tuple(_norm(v, float_places) for v in r) for r in expected]
-    g, w = Counter(got), Counter(want)
+    got = [_parts(tuple(r)) for r in spark_df.collect()]
+    want = [_parts(r) for r in expected]
+    g, w = Counter(exact for exact, _ in got), Counter(exact for exact, _ in want)
     missing = list((w - g).elements())[:5]
     extra = list((g - w).elements())[:5]
     assert not missing and not extra, f"missing={missing} extra={extra}"
+    order = lambda part: (repr(part[0]), part[1])
+    for (exact, a), (_, b) in zip(sorted(got, key=order), sorted(want, key=order)):
+        close = [math.isclose(x, y, rel_tol=0, abs_tol=10**-float_places) for x, y in zip(a, b)]
+        assert all(close), f"{exact}: {a} is not {b}"
