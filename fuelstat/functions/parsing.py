@@ -52,6 +52,12 @@ def month_key(data) -> Column:
     return F.when(is_survey_date_text(d), rewritten).otherwise(d)
 
 
+def may_be_in_month(data, month: str) -> Column:
+    """False only for texts whose :func:`month_key` is not ``month``; a filter that the raw scan can apply."""
+    d = _col(data)
+    return d.endswith(f"/{month[5:7]}/{month[:4]}") | (d == month)
+
+
 def survey_date(data) -> Column:
     """The calendar date of a ``dd/MM/yyyy`` text, else of an ISO date text.
 

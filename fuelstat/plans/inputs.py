@@ -10,8 +10,12 @@ built on them, also takes a kept :class:`Warehouse` and reads its stored tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fuelstat.functions.parsing import may_be_in_month
 from fuelstat.operators import cleaning, monthly
 from fuelstat.sources import raw
 from fuelstat.sources import warehouse as wh
@@ -51,3 +55,28 @@ def distribution_monthly(spark: SparkSession, data_dir: str | Warehouse) -> Data
     if isinstance(data_dir, Warehouse):
         return data_dir.table(wh.DISTRIBUTION_MONTHLY)
     return monthly.distribution_monthly_means(cleaned_distribution(spark, data_dir))
+
+
+def retail_of_month(
+    spark: SparkSession, data_dir: str | Warehouse, month: str, products: Sequence[str]
+) -> DataFrame:
+    """Cleaned retail rows of one month and the given products.
+
+    Both conditions are also put in terms of the raw columns, where the scan can
+    apply them before any line is parsed.
+    """
+    wanted = (F.col("mes") == month) & F.col("produto").isin(*products)
+    if isinstance(data_dir, Warehouse):
+        return cleaned_retail(spark, data_dir).where(wanted)
+    lines = raw.retail_raw(spark, data_dir).where(may_be_in_month("data", month))
+    return cleaning.clean_retail(lines, products=products).where(wanted)
+
+
+def retail_means_of_month(
+    spark: SparkSession, data_dir: str | Warehouse, month: str, products: Sequence[str]
+) -> DataFrame:
+    """Retail monthly means of one month and the given products."""
+    if isinstance(data_dir, Warehouse):
+        means = retail_monthly(spark, data_dir)
+        return means.where((F.col("mes") == month) & F.col("produto").isin(*products))
+    return monthly.retail_monthly_means(retail_of_month(spark, data_dir, month, products))

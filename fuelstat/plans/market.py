@@ -314,10 +314,8 @@ def cheapest_municipalities(
     k: int = 5,
 ) -> DataFrame:
     """The ``k`` municipalities with the lowest mean pump price in each state."""
-    rows = inputs.cleaned_retail(spark, data_dir).where(
-        (F.col("mes") == month)
-        & (F.col("produto") == product)
-        & all_present("estado", "municipio", "valor_venda")
+    rows = inputs.retail_of_month(spark, data_dir, month, [product]).where(
+        all_present("estado", "municipio", "valor_venda")
     )
     means = rows.groupBy("estado", "municipio").agg(
         exact_mean("valor_venda").alias("media"), F.count(F.lit(1)).alias("n")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstat.functions.parsing import GASOLINE
+from fuelstat.functions.parsing import ETHANOL, GASOLINE
 from fuelstat.functions.predicates import all_present
 from fuelstat.functions.stats import exact_ratio
 from fuelstat.operators import monthly
@@ -61,7 +61,7 @@ def retail_price_ranking(
 ) -> DataFrame:
     """States by mean pump price of one product in one month, dearest first."""
     return monthly.price_ranking(
-        inputs.retail_monthly(spark, data_dir), "valor_venda_medio", month, product
+        inputs.retail_means_of_month(spark, data_dir, month, [product]), "valor_venda_medio", month, product
     )
 
 
@@ -79,7 +79,7 @@ def markup_ranking(
 ) -> DataFrame:
     """Mean pump price over mean wholesale price per state, highest markup first."""
     rows = monthly.markup(
-        inputs.retail_monthly(spark, data_dir),
+        inputs.retail_means_of_month(spark, data_dir, month, [product]),
         inputs.distribution_monthly(spark, data_dir),
         month,
         product,
@@ -89,7 +89,8 @@ def markup_ranking(
 
 def ethanol_parity(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Ethanol over gasoline mean per state for one month; best states for ethanol last."""
-    rows = monthly.ethanol_parity(inputs.retail_monthly(spark, data_dir), month)
+    means = inputs.retail_means_of_month(spark, data_dir, month, [ETHANOL, GASOLINE])
+    rows = monthly.ethanol_parity(means, month)
     return rows.orderBy(F.col("razao_etanol_gasolina").desc_nulls_last(), "regiao", "estado")
 
 

@@ -204,10 +204,8 @@ def cheapest_stations(
     k: int = 5,
 ) -> DataFrame:
     """The ``k`` stations with the lowest mean price in every municipality, for consumers."""
-    rows = inputs.cleaned_retail(spark, data_dir).where(
-        (F.col("mes") == month)
-        & (F.col("produto") == product)
-        & all_present("estado", "municipio", "cnpj_revenda", "valor_venda")
+    rows = inputs.retail_of_month(spark, data_dir, month, [product]).where(
+        all_present("estado", "municipio", "cnpj_revenda", "valor_venda")
     )
     # Sums per station and company-name spelling first (a hash aggregation
     # over the lines), then the greatest name among the few spellings.

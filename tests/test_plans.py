@@ -8,13 +8,13 @@ import io
 
 import pytest
 
-from fuelstat.plans import market, quality, reports, stations
+from fuelstat.plans import market, price_studies, quality, reports, stations
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 JOBS = [
     (module.__name__.rsplit(".", 1)[-1], name, fn)
-    for module in (reports, market, stations, quality)
+    for module in (reports, market, price_studies, stations, quality)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__
     and not name.startswith("_")
@@ -43,6 +43,22 @@ def test_month_and_product_filters_reach_the_wholesale_scan(spark, sf0001):
     assert "EqualTo(mes,2023-06)" in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.retail_price_ranking,
+        reports.markup_ranking,
+        reports.ethanol_parity,
+        reports.ethanol_advantage,
+        market.cheapest_municipalities,
+        stations.cheapest_stations,
+    ],
+)
+def test_month_and_product_filters_reach_the_retail_scan(spark, sf0001, job):
+    pushed = [line for line in _plan(job(spark, sf0001)).splitlines() if line.startswith("PushedFilters")]
+    assert any("StringEndsWith(data,/06/2023)" in line for line in pushed), pushed
+
+
 def test_scans_read_only_the_needed_columns(spark, sf0001):
     plan = _plan(reports.stations_per_brand(spark, sf0001))
     read_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
