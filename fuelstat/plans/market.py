@@ -195,19 +195,22 @@ def national_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pump price per month and product for the country, each region and each state.
 
-    One grouping-sets aggregation computes the three levels in a single pass;
-    the grouping id tells a level's NULL apart from a NULL in the data.
+    The lines are summed per state first, so only these few sums are repeated for
+    the three levels; the grouping id tells a level's NULL apart from a NULL in the data.
     """
     cleaned = inputs.cleaned_retail(spark, data_dir).where(all_present("mes", "produto"))
-    grouped = cleaned.groupingSets(
+    sums = cleaned.groupBy(*MONTHLY_KEY).agg(
+        F.sum("valor_venda").alias("_s"), F.count("valor_venda").alias("_n")
+    )
+    grouped = sums.groupingSets(
         [["mes", "produto"], ["mes", "produto", "regiao"], ["mes", "produto", "regiao", "estado"]],
         "mes",
         "produto",
         "regiao",
         "estado",
     ).agg(
-        exact_mean("valor_venda").alias("valor_venda_medio"),
-        F.count("valor_venda").alias("n_precos"),
+        mean_from_parts(F.sum("_s"), F.sum("_n")).alias("valor_venda_medio"),
+        F.sum("_n").alias("n_precos"),
         F.grouping("regiao").alias("_no_region"),
         F.grouping("estado").alias("_no_state"),
     )

@@ -59,6 +59,13 @@ def test_month_and_product_filters_reach_the_retail_scan(spark, sf0001, job):
     assert any("StringEndsWith(data,/06/2023)" in line for line in pushed), pushed
 
 
+def test_rollup_repeats_sums_and_not_lines(spark, sf0001):
+    plan = _plan(market.region_state_rollup(spark, sf0001))
+    tree = plan[: plan.index("(1)")] if "(1)" in plan else plan
+    below = tree[tree.index("Expand") :]
+    assert "HashAggregate" in below
+
+
 def test_scans_read_only_the_needed_columns(spark, sf0001):
     plan = _plan(reports.stations_per_brand(spark, sf0001))
     read_schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
