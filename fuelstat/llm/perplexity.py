@@ -1,11 +1,15 @@
 """Judge texts by how well a language model trained on trusted text predicts them.
 
-The model is an interpolated modified Kneser-Ney n-gram model over classes of
-characters. Its counts are gathered from all trusted documents, summed first
-within each task and then across tasks. There are at most ``CLASSES ** ORDER``
-different n-grams, whatever the size of the corpus, so every task holds the
-whole model and texts are scored where they are. Thresholds are quantiles of
-the perplexity of trusted documents that the model has not seen, by language.
+The model is an interpolated modified Kneser-Ney model over n-grams of
+characters as they are written: case, accents and scripts count. The n-grams of
+all documents form a distributed table with their counts in trusted text, summed
+first within each task. It grows with the corpus, and nothing is left out of it.
+Its smoothed probabilities are joined with the n-grams of each document.
+
+A few n-grams make up most of every text and would be hot keys of that join.
+Tasks look these up in place, so that only the rarer ones of a document are
+shuffled; the sums are the same. Thresholds are quantiles of the perplexity of
+trusted documents that the model has not seen, by language.
 """
 
 from __future__ import annotations
@@ -15,14 +19,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelstat.llm import tables
-from fuelstat.session import cut_lineage
+from fuelstat.session import broadcast_if_small, cut_lineage
 
-CLASSES = 32
 ORDER = 4
+#: An n-gram is one number, with so many bits for each UTF-16 unit.
+UNIT_BITS = 16
+#: So many of the most frequent n-grams are looked up within the tasks.
+FREQUENT = 1 << 16
+#: Characters whose n-grams are counted at once.
+CHUNK_CHARS = 1 << 21
 #: One trusted document in so many is kept from the model to set the thresholds.
 HELD_OUT_ONE_IN = 5
 #: Documents outside these quantiles of trusted ones, widened by ``MARGIN``, are rejected.
@@ -32,79 +41,106 @@ MARGIN = 0.1
 LEAST_DOCUMENTS = 30
 
 
-def _class_of(byte: int) -> int:
-    char = chr(byte)
-    if byte >= 128:
-        return 31
-    if char.isalpha():
-        return ord(char.lower()) - 96
-    if char.isdigit():
-        return 28
-    return 0 if char == " " else 27 if char.isspace() else 29 if char in ".,;:'\"()-" else 30
-
-
-#: White space, letters without case, digits, punctuation, other signs, bytes beyond ASCII.
-_CLASS = bytes(map(_class_of, range(256)))
-
-
-def grams(text: bytes) -> np.ndarray:
-    """The number of the n-gram that ends at each byte of the text."""
-    codes = np.frombuffer((b" " * (ORDER - 1) + text).translate(_CLASS), np.uint8).astype(np.int32)
-    out = np.zeros(len(text), np.int32)
+def grams(text: bytes | None) -> np.ndarray:
+    """The number of the n-gram that ends at each UTF-16 unit of a UTF-8 text; spaces stand before it."""
+    padded = " " * (ORDER - 1) + (text or b"").decode(errors="replace")
+    units = np.frombuffer(padded.encode("utf-16-le"), "<u2").astype(np.int64)
+    out = np.zeros(len(units) - ORDER + 1, np.int64)
     for k in range(ORDER):
-        out = out * CLASSES + codes[k : k + len(text)]
+        out = out << UNIT_BITS | units[k : k + len(out)]
     return out
 
 
-def count_grams(docs: DataFrame) -> np.ndarray:
-    """How often each n-gram occurs in the whole texts of ``docs``."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(gram, n, uses) for every n-gram of ``docs``: how often it occurs in texts with ``in_model``, and in all."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES**ORDER, np.int64)
+        waiting, chars = {True: [], False: []}, 0
+
+        def chunk() -> Iterator[pa.RecordBatch]:
+            for in_model, parts in waiting.items():
+                if parts:
+                    seen, uses = np.unique(np.concatenate(parts), return_counts=True)
+                    yield pa.record_batch([seen, uses * in_model, uses], ["gram", "n", "uses"])
+                    parts.clear()
+
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, *np.unique(grams(text.as_py() or b""), return_counts=True))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(seen, pa.int32()), counts[seen]], ["gram", "n"])
+            for text, in_model in zip(*batch.columns):
+                own = grams(text.as_py())
+                waiting[in_model.as_py()].append(own)
+                chars += len(own)
+                if chars >= CHUNK_CHARS:
+                    yield from chunk()
+                    chars = 0
+        yield from chunk()
 
-    parts = docs.select(F.col("text").cast("binary")).mapInArrow(counted, "gram int, n long")
-    total = parts.groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    counts[total.gram.to_numpy()] = total.n.to_numpy()
-    return counts
+    parts = docs.select(F.col("text").cast("binary"), "in_model").mapInArrow(counted, "gram long, n long, uses long")
+    return parts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last class of every n-gram after the ones before it.
+def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """(gram, p) for (gram, n): probability of the last character of every n-gram after the ones before it.
 
-    Lower orders count the different classes seen before an n-gram, not its
+    Lower orders count the different characters seen before an n-gram, not its
     occurrences. Each order takes one of three discounts off its counts, by
-    whether a count is 1, 2 or more, and gives what they free to the next lower order.
+    whether a count is 1, 2 or more, and gives what they free to the next lower
+    order; below the first, all characters in ``counts`` are equally likely.
     """
-    if len(counts) == 1:
-        return np.full(1, 1.0)
-    shorter = kneser_ney((counts.reshape(CLASSES, -1) > 0).sum(axis=0)) if len(counts) > CLASSES else None
-    lower = np.full(CLASSES, 1 / CLASSES) if shorter is None else np.tile(shorter, CLASSES)
-    n = [max(1, int((counts == k).sum())) for k in range(1, 5)]
+    n_of = counts.agg(F.count("*"), *(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
+    size, n = max(1, n_of[0]), [max(1, x) for x in n_of[1:]]
     share = n[0] / (n[0] + 2 * n[1])
-    discounts = [0.0, *(np.clip(k - (k + 1) * share * n[k] / n[k - 1], 0.1 * k, 0.9 * k) for k in (1, 2, 3))]
-    taken = np.array(discounts)[np.minimum(counts, 3)]
-    by_context = lambda values: values.reshape(-1, CLASSES).sum(axis=1, dtype=float).repeat(CLASSES)
-    total = by_context(counts)
-    known = np.maximum(total, 1)
-    return np.where(total > 0, (counts - taken) / known + by_context(taken) / known * lower, lower)
+    one, two, more = (float(np.clip(k - (k + 1) * share * n[k] / n[k - 1], 0.1 * k, 0.9 * k)) for k in (1, 2, 3))
+    taken = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    context = Window.partitionBy("_context")
+    known = (
+        counts.select("gram", "n", taken.alias("_taken"), F.shiftrightunsigned("gram", UNIT_BITS).alias("_context"))
+        .withColumn("_total", F.sum("n").over(context))
+        .withColumn("_freed", F.sum("_taken").over(context))
+        .withColumn("_shorter", F.col("gram").bitwiseAND(F.lit((1 << UNIT_BITS * (order - 1)) - 1)))
+    )
+    if order == 1:
+        known = known.withColumn("_lower", F.lit(1 / size))
+    else:
+        shorter = known.groupBy(F.col("_shorter").alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        lower = kneser_ney(cut_lineage(shorter), order - 1)
+        known = known.join(lower.select(F.col("gram").alias("_shorter"), F.col("p").alias("_lower")), "_shorter")
+    own = (F.col("n") - F.col("_taken") + F.col("_freed") * F.col("_lower")) / F.col("_total")
+    return known.select("gram", F.when(F.col("_total") > 0, own).otherwise(F.col("_lower")).alias("p"))
 
 
-def perplexity(text: Column, model: np.ndarray) -> Column:
-    """Perplexity per byte of a text; null for a null or empty one."""
-    bits = -np.log2(model).astype(np.float32)
+def with_perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """(doc_id, lang, perplexity) for every row of ``docs``; null for a null or empty text.
 
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([2.0 ** float(bits[grams(t)].mean(dtype=float)) if t else None for t in texts], dtype=float)
+    ``model`` holds (gram, uses, bits) for every n-gram of ``docs``.
+    """
+    top = model.orderBy(F.desc("uses"), "gram").limit(FREQUENT).select("gram", "bits").toPandas()
+    frequent, bits = pd.Index(top.gram), np.append(top.bits.to_numpy(float), 0.0)
 
-    return scored(text.cast("binary"))
+    @F.pandas_udf("chars long, bits double, rare array<long>, times array<long>")
+    def looked_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for text in texts:
+                own = grams(text)
+                place = frequent.get_indexer(own)
+                rows.append((len(own), bits[place].sum(), *np.unique(own[place < 0], return_counts=True)))
+            yield pd.DataFrame(rows, columns=["chars", "bits", "rare", "times"])
+
+    found = docs.select("doc_id", "lang", looked_up(F.col("text").cast("binary")).alias("found"))
+    found = cut_lineage(found.withColumn("_row", F.monotonically_increasing_id()))
+    rare = (
+        found.select("_row", F.explode(F.arrays_zip("found.rare", "found.times")).alias("r"))
+        .select("_row", F.col("r.rare").alias("gram"), F.col("r.times").alias("times"))
+        .join(model, "gram")
+        .groupBy("_row")
+        .agg(F.sum(F.col("times") * F.col("bits")).alias("rare_bits"))
+    )
+    mean = (F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))) / F.col("chars")
+    return (
+        found.select("_row", "doc_id", "lang", "found.chars", "found.bits")
+        .join(rare, "_row", "left")
+        .select("doc_id", "lang", F.when(F.col("chars") > 0, F.pow(F.lit(2.0), mean)).alias("perplexity"))
+    )
 
 
 def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -114,18 +150,15 @@ def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     the thresholds come from all of them. An empty or null text is rejected.
     Without trusted documents all others are kept. Null is a language of its own.
     """
-    marked = docs.select("doc_id", "text", "lang").join(
-        trusted.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left"
-    )
+    good = broadcast_if_small(trusted.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct())
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_ONE_IN)) == 0
-    model = kneser_ney(count_grams(marked.where(F.col("_id").isNotNull() & ~held_out)))
+    marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_id"), "left")
+    counts = cut_lineage(count_grams(marked.withColumn("in_model", F.col("_id").isNotNull() & ~held_out)))
+    model = cut_lineage(kneser_ney(counts).join(counts, "gram").select("gram", "uses", (-F.log2("p")).alias("bits")))
     scored = cut_lineage(
-        marked.select(
-            "doc_id",
-            "lang",
-            perplexity(F.col("text"), model).alias("perplexity"),
-            (F.col("_id").isNotNull() & held_out).alias("judge"),
-        )
+        with_perplexity(docs, model)
+        .join(good, F.col("doc_id") == F.col("_id"), "left")
+        .withColumn("judge", F.col("_id").isNotNull() & held_out)
     )
     judges = scored.where("judge and perplexity is not null")
     bounds = F.percentile("perplexity", F.array(*map(F.lit, QUANTILES))).alias("bounds")

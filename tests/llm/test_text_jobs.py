@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -181,8 +182,30 @@ def test_perplexity_tells_prose_from_noise(spark):
     docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*prose, *noise, None, ""])], "doc_id long, text string, lang string")
     kept = {row.doc_id for row in perplexity.classify(docs, docs.where("doc_id < 200").select("doc_id")).where("kept").collect()}
     assert len(kept & set(range(300))) >= 290 and not kept & set(range(300, 322))
-    model = perplexity.kneser_ney(np.bincount(perplexity.grams(prose[0].encode()), minlength=perplexity.CLASSES**perplexity.ORDER))
-    assert np.allclose(model.reshape(-1, perplexity.CLASSES).sum(axis=1), 1)
+
+
+def test_probabilities_after_every_context_sum_to_one(spark):
+    # every n-gram of three characters, some of them seen
+    units, pick = np.array([ord(c) for c in "aжÉ"]), random.Random(1)
+    codes = [sum(int(u) << 16 * k for k, u in enumerate(four)) for four in product(units, repeat=4)]
+    counts = spark.createDataFrame([(g, pick.choice([0, 0, 1, 1, 2, 3, 9])) for g in codes], "gram long, n long")
+    model = perplexity.kneser_ney(counts).toPandas()
+    assert len(model) == 81 and np.allclose(model.groupby(model.gram // 2**16).p.sum(), 1)
+
+
+def test_perplexity_reads_every_script_as_written(spark, monkeypatch):
+    pick = random.Random(6)
+    words = "река течёт мимо старых камней пока птица поёт свою долгую песню у серых стен".split()
+    prose = [" ".join(pick.choices(words, k=80)) for _ in range(300)]
+    # made-up junk: the letters of real texts in random order
+    junk = ["".join(pick.sample(text, len(text))) for text in prose[:20]]
+    docs = spark.createDataFrame([(k, t, "ru") for k, t in enumerate([*prose, *junk])], "doc_id long, text string, lang string")
+    judged = lambda: {r.doc_id: r for r in perplexity.classify(docs, docs.where("doc_id < 200").select("doc_id")).collect()}
+    whole = judged()
+    assert sum(whole[k].kept for k in range(300)) >= 290 and not any(whole[k].kept for k in range(300, 320))
+    monkeypatch.setattr(perplexity, "FREQUENT", 50)
+    joined = judged()
+    assert all(np.isclose(joined[k].perplexity, whole[k].perplexity) for k in range(320))
 
 
 def test_secrets_by_form_and_by_randomness(spark):
