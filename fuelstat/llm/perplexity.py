@@ -8,8 +8,8 @@ Its smoothed probabilities are joined with the n-grams of each document.
 
 A few n-grams make up most of every text and would be hot keys of that join.
 Tasks look these up in place, so that only the rarer ones of a document are
-shuffled; the sums are the same. Thresholds are quantiles of the perplexity of
-trusted documents that the model has not seen, by language.
+shuffled; the sums are the same. Thresholds follow the quartiles of perplexity of
+all documents of a language, by one rule for frequent and rare languages alike.
 """
 
 from __future__ import annotations
@@ -32,13 +32,10 @@ UNIT_BITS = 16
 FREQUENT = 1 << 16
 #: Characters whose n-grams are counted at once.
 CHUNK_CHARS = 1 << 21
-#: One trusted document in so many is kept from the model to set the thresholds.
-HELD_OUT_ONE_IN = 5
-#: Documents outside these quantiles of trusted ones, widened by ``MARGIN``, are rejected.
-QUANTILES = (0.005, 0.995)
+#: Documents further outside the quartiles of their language than so many times
+#: the distance between these, and than ``MARGIN`` beyond that, are rejected.
+FENCE = 3
 MARGIN = 0.1
-#: A language with fewer held-out documents is judged by the thresholds of all languages.
-LEAST_DOCUMENTS = 30
 
 
 def grams(text: bytes | None) -> np.ndarray:
@@ -146,36 +143,30 @@ def with_perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
 def classify(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, low, high, kept) for every row of ``docs``.
 
-    ``trusted`` holds the doc_id of documents known to be good; the model and
-    the thresholds come from all of them. An empty or null text is rejected.
-    Without trusted documents all others are kept. Null is a language of its own.
+    ``trusted`` holds the doc_id of documents known to be good; the model comes
+    from all of them. The thresholds of a language come from all its documents,
+    so it needs no trusted ones; they hold while most of its documents are good.
+    An empty or null text is rejected. Null is a language of its own.
     """
     good = broadcast_if_small(trusted.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct())
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT_ONE_IN)) == 0
     marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_id"), "left")
-    counts = cut_lineage(count_grams(marked.withColumn("in_model", F.col("_id").isNotNull() & ~held_out)))
+    counts = cut_lineage(count_grams(marked.withColumn("in_model", F.col("_id").isNotNull())))
     model = cut_lineage(kneser_ney(counts).join(counts, "gram").select("gram", "uses", (-F.log2("p")).alias("bits")))
-    scored = cut_lineage(
-        with_perplexity(docs, model)
-        .join(good, F.col("doc_id") == F.col("_id"), "left")
-        .withColumn("judge", F.col("_id").isNotNull() & held_out)
-    )
-    judges = scored.where("judge and perplexity is not null")
-    bounds = F.percentile("perplexity", F.array(*map(F.lit, QUANTILES))).alias("bounds")
-    by_language = judges.groupBy(F.col("lang").alias("_lang")).agg(bounds, F.count("*").alias("n"))
-    overall = judges.agg(bounds.alias("all_bounds"))
-    bound = lambda k: F.coalesce(F.col("bounds")[k], F.col("all_bounds")[k])
+    scored = cut_lineage(with_perplexity(docs, model))
+    values = scored.groupBy(F.col("lang").alias("_lang"), F.round("perplexity", 2).alias("value")).agg(F.count("*").alias("n"))
+    quartile = lambda share: F.percentile("value", F.lit(share), F.col("n"))
+    quartiles = values.where("value is not null").groupBy("_lang").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    reach = FENCE * (F.col("q3") - F.col("q1"))
     return (
-        scored.join(by_language.where(F.col("n") >= LEAST_DOCUMENTS), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .join(F.broadcast(overall))
+        scored.join(F.broadcast(quartiles), F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .select(
             "doc_id",
             "lang",
             "perplexity",
-            (bound(0) / (1 + MARGIN)).alias("low"),
-            (bound(1) * (1 + MARGIN)).alias("high"),
+            ((F.col("q1") - reach) / (1 + MARGIN)).alias("low"),
+            ((F.col("q3") + reach) * (1 + MARGIN)).alias("high"),
         )
-        .withColumn("kept", F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.col("perplexity").isNotNull()))
+        .withColumn("kept", F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(False)))
     )
 
 

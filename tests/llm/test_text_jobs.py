@@ -208,6 +208,19 @@ def test_perplexity_reads_every_script_as_written(spark, monkeypatch):
     assert all(np.isclose(joined[k].perplexity, whole[k].perplexity) for k in range(320))
 
 
+def test_rare_languages_are_judged_by_their_own_documents(spark):
+    pick = random.Random(8)
+    greek = "το ποτάμι κυλά πάνω από παλιές πέτρες ενώ ένα μικρό πουλί τραγουδά".split()
+    german = "der fluss fließt über alte steine und ein kleiner vogel singt sein langes lied".split()
+    prose = lambda words, n: [" ".join(pick.choices(words, k=80)) for _ in range(n)]
+    # made-up junk
+    noise = ["".join(pick.choices("#$%&XQZ019|", k=300)) for _ in range(3)]
+    rows = [(t, "en") for t in prose(WORDS, 300)] + [(t, "de") for t in [*prose(german, 40), *noise]] + [(t, "el") for t in prose(greek, 12)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in perplexity.classify(docs, docs.where("doc_id < 310").select("doc_id")).where("kept").collect()}
+    assert kept >= set(range(343, 355)) and len(kept & set(range(300, 340))) >= 38 and not kept & {340, 341, 342}
+
+
 def test_secrets_by_form_and_by_randomness(spark):
     # made-up credentials
     key = "q7Xv2LmZ9tRw4KpB8sYd3HfJ6nGc1VbT5uQe0WaE"
