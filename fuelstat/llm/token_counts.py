@@ -22,7 +22,7 @@ from fuelstat.session import cut_lineage
 #: Characters per leaf at least, but for the last leaf.
 LEAF_CHARS = 256
 CHUNK = 500
-LEAVES = "doc_id long, leaf_chars array<int>, leaf_tokens array<int>"
+LEAVES = "doc_id long, text_key long, leaf_chars array<int>, leaf_tokens array<int>"
 EDITED = "doc_id long, text string, n_tokens_before long, n_tokens long, n_encoded_chars long, leaf_chars array<int>, leaf_tokens array<int>"
 
 
@@ -99,9 +99,10 @@ class CountTree:
 
 
 def count_leaves(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, leaf_chars, leaf_tokens) for whole texts: the stored state from which trees are built again.
+    """(doc_id, text_key, leaf_chars, leaf_tokens) for whole texts: the stored state from which trees are built again.
 
-    A null text counts as empty, without leaves.
+    ``text_key`` is a hash of the text, which tells rows of one doc_id apart. A
+    null text counts as empty, without leaves.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +116,9 @@ def count_leaves(docs: DataFrame, tokenizer: str) -> DataFrame:
                 chars = np.array([len(leaf) for leaf in flat], np.int32)
                 tokens = np.array(count_tokens(encode, flat), np.int32)
                 lists = [pa.ListArray.from_arrays(ends, values) for values in (chars, tokens)]
-                yield pa.record_batch([part.column(0), *lists], ["doc_id", "leaf_chars", "leaf_tokens"])
+                yield pa.record_batch([part.column(0), part.column(2), *lists], ["doc_id", "text_key", "leaf_chars", "leaf_tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(counted, LEAVES)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(counted, LEAVES)
 
 
 def apply_edits(docs: DataFrame, leaves: DataFrame, tokenizer: str) -> DataFrame:
@@ -127,6 +128,7 @@ def apply_edits(docs: DataFrame, leaves: DataFrame, tokenizer: str) -> DataFrame
     characters of the text as it stands before any of them. Edits are applied
     from the last to the first; they should not overlap. Null or no edits, or
     edits without a place, leave a text as it is. ``leaves`` is the state from ``count_leaves`` or an earlier call.
+    Rows find their leaves by doc_id, which may be null or repeated, and text.
     """
 
     def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +152,10 @@ def apply_edits(docs: DataFrame, leaves: DataFrame, tokenizer: str) -> DataFrame
                 names = ["doc_id", "text", "n_tokens_before", "n_tokens", "n_encoded_chars", "leaf_chars", "leaf_tokens"]
                 yield pa.record_batch([pa.array(list(c), t) for c, t in zip(zip(*out), types)], names)
 
-    state = leaves.withColumnRenamed("doc_id", "_id")
-    joined = docs.select("doc_id", "text", "edits").join(state, F.col("doc_id") == F.col("_id")).drop("_id")
-    return joined.mapInArrow(edited, EDITED)
+    state = leaves.select(F.col("doc_id").alias("_id"), "text_key", "leaf_chars", "leaf_tokens").dropDuplicates(["_id", "text_key"])
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_key"))
+    joined = docs.select("doc_id", "text", "edits").join(state, same).drop("_id", "text_key")
+    return joined.mapInArrow(edited, EDITED).withColumn("text_key", F.xxhash64("text"))
 
 
 def recount(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -253,6 +253,17 @@ def test_edited_counts_equal_a_full_count(spark):
         assert row.n_tokens == sum(row.leaf_tokens) == len(plain.encode(row.text, add_special_tokens=False).ids)
 
 
+def test_edited_counts_of_null_and_repeated_ids(spark):
+    plain, texts = Tokenizer.from_str(tokenizer_json()), _texts()
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, None)]
+    docs = spark.createDataFrame([(*row, [(3, 9, "new")]) for row in rows], "doc_id long, text string, edits array<struct<start: int, end: int, text: string>>")
+    edited = token_counts.apply_edits(docs, token_counts.count_leaves(docs, tokenizer_json()), tokenizer_json())
+    key = lambda row: (row[0] or 0, row[1])
+    want = [(k, (t or "")[:3] + "new" + (t or "")[9:]) for k, t in rows]
+    want = [(k, t, len(plain.encode(t, add_special_tokens=False).ids)) for k, t in want]
+    assert sorted(((r.doc_id, r.text, r.n_tokens) for r in edited.collect()), key=key) == sorted(want, key=key)
+
+
 def test_empty_tables(docs, labels, benchmark):
     none = docs.limit(0)
     for result in (
