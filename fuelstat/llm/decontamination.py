@@ -229,9 +229,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones, columns unchanged."""
-    found = contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the contaminated ones, columns unchanged. Ids may be null or repeated."""
+    keyed = docs.select(tables.row_key().alias("doc_id"), "text")
+    found = contamination(keyed, benchmark).where("contaminated").select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_key", tables.row_key()).join(found, "_key", "left_anti").select(*docs.columns)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelstat.llm import tables
@@ -60,7 +60,7 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, bands): set_key tells sets apart; a text without words has neither key nor bands."""
+    """(doc_id, row_key, n_shingles, set_key, bands): set_key tells sets apart; a text without words has neither key nor bands."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,15 +74,16 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield pa.record_batch(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array(sizes, pa.int64()),
                     pa.array(set_keys, pa.binary()),
                     pa.ListArray.from_arrays(ends, np.concatenate(bands)),
                 ],
-                ["doc_id", "n_shingles", "set_key", "bands"],
+                ["doc_id", "row_key", "n_shingles", "set_key", "bands"],
             )
 
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        sketched, "doc_id long, n_shingles long, set_key binary, bands array<long>"
+    return docs.select("doc_id", F.col("text").cast("binary"), tables.row_key().alias("row_key")).mapInArrow(
+        sketched, "doc_id long, row_key long, n_shingles long, set_key binary, bands array<long>"
     )
 
 
@@ -187,33 +188,69 @@ def group_texts(docs: DataFrame, sketches: DataFrame, shingle_words: int, min_pe
     return groups
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every document.
-
-    Documents are linked if their sets of shingles overlap by ``min_percent``
-    of their union, and grouped through any chain of links. ``component_id``
-    is the smallest doc_id of the group, whose document is kept. A text with
-    fewer words than a shingle is one shingle; without words, or null, it is
-    linked with nothing and kept. Ids must be unique and not null.
-    """
+def group_rows(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """``near_duplicates`` with the ``row_key`` of every row."""
     sketches = cut_lineage(sketch(docs, shingle_words))
-    firsts = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    differing = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    groups = group_texts(docs, differing, shingle_words, min_percent)
+    firsts = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("row_key").alias("first"))
+    differing = (
+        sketches.join(firsts.select(F.col("first").alias("row_key")), "row_key", "left_semi")
+        .select(F.col("row_key").alias("doc_id"), "n_shingles", "bands")
+        .dropDuplicates(["doc_id"])
+    )
+    groups = group_texts(docs.select(tables.row_key().alias("doc_id"), "text"), differing, shingle_words, min_percent)
     found = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component")
     )
+    placed = cut_lineage(sketches.join(found, "set_key", "left").select("doc_id", "row_key", "n_shingles", "component"))
+    heads = placed.where("component is not null").groupBy(F.col("component").alias("_component")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("head")
+    )
+    turn = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
+    alone = F.col("component").isNull()
     return (
-        sketches.join(found, "set_key", "left")
-        .withColumn("component_id", F.coalesce("component", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", (F.col("component_id") == F.col("doc_id")).alias("kept"))
+        placed.withColumn("_turn", turn)
+        .join(heads, F.col("component") == F.col("_component"), "left")
+        .select(
+            "doc_id",
+            "row_key",
+            "n_shingles",
+            F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+            (alone | ((F.col("row_key") == F.col("head.row_key")) & (F.col("_turn") == 1))).alias("kept"),
+        )
     )
 
 
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+
+    Documents are linked if their sets of shingles overlap by ``min_percent``
+    of their union, and grouped through any chain of links. ``component_id``
+    is the smallest doc_id of the group, of which one row with that id is kept.
+    A text with fewer words than a shingle is one shingle; without words, or
+    null, it is linked with nothing and kept. Ids may be null or repeated; a
+    null one comes after all others.
+    """
+    return group_rows(docs, **options).drop("row_key")
+
+
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, columns unchanged."""
-    dropped = near_duplicates(docs, **options).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates, columns unchanged."""
+    limits = (
+        group_rows(docs, **options)
+        .groupBy(F.col("row_key").alias("_key"))
+        .agg(F.count_if("kept").alias("_kept"), F.count("*").alias("_rows"))
+        .where("_kept < _rows")
+        .select("_key", "_kept")
+    )
+    turn = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
+    return (
+        docs.withColumn("_key", tables.row_key())
+        .join(limits, "_key", "left")
+        .where("_kept is null or _kept > 0")
+        .withColumn("_turn", turn)
+        .where("_kept is null or _turn <= _kept")
+        .select(*docs.columns)
+    )
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

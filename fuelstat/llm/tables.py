@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +11,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def row_key() -> Column:
+    """A number for doc_id and text together, never null: tells rows apart whose doc_id is null or repeated.
+
+    Only rows that agree in both share it.
+    """
+    return F.xxhash64("doc_id", "text")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, text, lang, source, n_chars: one row per document."""
     return read_table(spark, data_dir, "documents")

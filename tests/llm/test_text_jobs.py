@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fuelstat.llm import (
     boosting,
     decontamination,
@@ -264,6 +265,18 @@ def test_edited_counts_of_null_and_repeated_ids(spark):
     assert sorted(((r.doc_id, r.text, r.n_tokens) for r in edited.collect()), key=key) == sorted(want, key=key)
 
 
+def test_pipeline_with_null_and_repeated_ids(spark, tmp_path):
+    pick = random.Random(12)
+    a, b, c, d, e, item = (" ".join(pick.sample(WORDS * 5, 60)) for _ in range(6))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, e), (None, item), (3, item + " end")]
+    docs = spark.createDataFrame([(*row, "en", "web") for row in rows], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (3, e)], key=str)
+
+
 def test_empty_tables(docs, labels, benchmark):
     none = docs.limit(0)
     for result in (
