@@ -168,7 +168,8 @@ def repeated_stretches(texts: DataFrame, shard_pieces: int = SHARD_PIECES) -> Da
     lists = "row_key long, start array<int>, end array<int>, anchor array<long>, piece_key array<long>"
     cuts = cut_lineage(texts.select("row_key", "text").mapInArrow(cut, lists))
     pieces = cuts.select("row_key", F.inline(F.arrays_zip("start", "end", "anchor", "piece_key")))
-    shared = pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # stored apart from the join, which can then split the pieces of a frequent anchor
+    shared = cut_lineage(pieces.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     pieces = cut_lineage(pieces.join(shared, "anchor"))
     different = cut_lineage(
         pieces.groupBy("anchor", "piece_key").agg(F.count("*").alias("times"), F.min("row_key").alias("owner"))
