@@ -11,13 +11,15 @@ Layout of the stored tables:
 * ``distribution`` -- cleaned wholesale rows as uncompressed ORC.
 * ``retail_monthly``, ``distribution_monthly`` -- the stored monthly means.
 
-Whole tables are written to a new version folder and only then pointed to by
-the table, so a failed load or refresh leaves the previous version readable.
+Whole tables and single partitions are written to a new version folder and only
+then pointed to by the table, so a failed load or refresh leaves the previous
+version readable.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,6 @@ from fuelstat.schemas import (
     RETAIL_RAW_SCHEMA,
     RETAIL_SCHEMA,
 )
-from fuelstat.session import session_settings
 
 RETAIL_RAW = "retail_raw"
 DISTRIBUTION_RAW = "distribution_raw"
@@ -50,6 +51,9 @@ DATABASE_COMMENT = "Fuel price surveys: retail pump prices and wholesale prices"
 # is read back from the name by the layout report.
 BUCKET_FILE_PATTERN = r"_(\d{5})\.c\d+"
 
+# What a partition folder is called whose value is missing.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _ddl_columns(schema: T.StructType) -> str:
     parts = []
@@ -123,13 +127,52 @@ class Warehouse:
         )
 
     # -- writes ------------------------------------------------------------
-    def _insert(self, df: DataFrame, table: str, overwrite: bool) -> None:
+    def _insert(self, df: DataFrame, table: str, target: str | None = None) -> None:
+        """Append ``df`` to ``table``, or to ``target``, a table declared like it."""
         # insertInto binds by position, so select the target's columns first.
-        columns = self.table(table).columns
+        columns = self.spark.table(self.name(table)).columns
         if table == RETAIL:
             label = F.when(F.col("produto") == "", F.lit(EMPTY_PRODUCT)).otherwise(F.col("produto"))
             df = df.withColumn("produto", label)
-        df.select(*columns).write.insertInto(self.name(table), overwrite=overwrite)
+        df.select(*columns).write.insertInto(self.name(target or table))
+
+    def _partitions(self, table: str) -> dict[str, dict[str, str]]:
+        """The folder name of each partition, with its column values."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        parts = lambda folder: (part.partition("=") for part in folder.split("/"))
+        return {r["partition"]: {k: unquote(v) for k, _, v in parts(r["partition"])} for r in rows}
+
+    @staticmethod
+    def _spec(values: dict[str, str]) -> str:
+        """The SQL clause that names a partition."""
+        quoted = lambda v: "NULL" if v == NULL_PARTITION else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "PARTITION (" + ", ".join(f"`{k}` = {quoted(v)}" for k, v in values.items()) + ")"
+
+    def replace_partitions(self, df: DataFrame, table: str, column: str | None = None, values=()) -> None:
+        """Replace the partitions of ``table`` that ``df`` has rows of; all others stay as they are.
+
+        The rows are written to a folder of their own first. Then one partition
+        after the other is pointed there, so each can be read at any time, with
+        its old or its new rows, also after a stop midway. With ``column`` and
+        ``values``, partitions of these values that ``df`` has no rows of go.
+        """
+        version = f"v_{uuid.uuid4().hex[:12]}"
+        stage, folder = f"{table}_{version}", f"{self.path(table)}-versions/{version}"
+        self.spark.sql(f"CREATE TABLE {self.name(stage)} LIKE {self.name(table)} LOCATION '{folder}'")
+        try:
+            self._insert(df, table, stage)
+            new, old = self._partitions(stage), self._partitions(table)
+        finally:
+            self.spark.sql(f"DROP TABLE {self.name(stage)}")  # its files stay: they lie at a location of their own
+        added = [f"{self._spec(own)} LOCATION '{folder}/{part}'" for part, own in new.items() if part not in old]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {' '.join(added)}")
+        for part in new.keys() & old.keys():
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {self._spec(new[part])} SET LOCATION '{folder}/{part}'")
+        gone = [self._spec(own) for part, own in old.items() if part not in new and own.get(column) in values]
+        if gone:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {', '.join(gone)}")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
     def load_raw(self, df: DataFrame, table: str) -> None:
         """Replace a raw table's contents with ``df`` (text columns plus ``arquivo``)."""
@@ -153,8 +196,7 @@ class Warehouse:
 
     def write_retail(self, cleaned: DataFrame) -> None:
         """Overwrite the product partitions present in ``cleaned``; keep all others."""
-        with session_settings(self.spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
-            self._insert(self._clustered(cleaned), RETAIL, overwrite=True)
+        self.replace_partitions(self._clustered(cleaned), RETAIL)
 
     def keep_products(self, loaded: DataFrame) -> None:
         """Drop the product partitions of the retail table that no row of ``loaded`` belongs to."""
@@ -167,7 +209,7 @@ class Warehouse:
 
     def append_retail(self, cleaned: DataFrame) -> None:
         """Append cleaned rows to the retail table; a rerun appends again."""
-        self._insert(self._clustered(cleaned), RETAIL, overwrite=False)
+        self._insert(self._clustered(cleaned), RETAIL)
 
     def write_distribution(self, cleaned: DataFrame) -> None:
         """Replace the whole cleaned wholesale table."""
