@@ -179,3 +179,15 @@ CLEAN_DISTRIBUTION_TABLE_SQL = f"""
 SELECT mes, produto, regiao, estado, municipio, unidade_medida, preco_medio, desvio_padrao
 FROM ({CLEAN_DISTRIBUTION_SQL})
 """
+
+# What each delivered file contributes: all retail lines are kept, and the wholesale lines with a price text.
+LOAD_LOG_SQL = """
+SELECT 'varejo' AS origem, arquivo, count(*)::BIGINT AS linhas, count(*)::BIGINT AS gravadas,
+       (count(*) FILTER (TRY_CAST(replace(valor_venda, ',', '.') AS DECIMAL(10,4)) IS NULL))::BIGINT AS sem_preco
+FROM retail_raw GROUP BY arquivo
+UNION ALL
+SELECT 'distribuicao', arquivo, count(*)::BIGINT,
+       (count(*) FILTER (preco_medio IS NOT NULL AND trim(preco_medio) NOT IN ('', '-')))::BIGINT,
+       (count(*) FILTER (TRY_CAST(replace(preco_medio, ',', '.') AS DECIMAL(10,3)) IS NULL))::BIGINT
+FROM distribution_raw GROUP BY arquivo
+"""
