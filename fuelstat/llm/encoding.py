@@ -2,7 +2,10 @@
 
 Such tokenizers never merge across the start of a space that follows a
 non-space, so a text can be cut there and its pieces encoded one by one.
-Most pieces of a corpus are frequent words, which are then encoded once.
+Most pieces of a corpus are frequent words, which are then encoded once. New
+pieces are joined and encoded together: as no piece holds a space, each token
+that begins with one begins a piece. Added tokens, such as an end mark written
+out in a text, become their ids.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 #: Pieces whose ids are remembered per process; later ones are encoded each time they occur in a batch.
 REMEMBERED_PIECES = 1_000_000
+#: New pieces encoded in one text.
+JOINED_PIECES = 1000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -31,9 +36,12 @@ def tokenizer_json(path: str | None = None) -> str:
 class Encoder:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         #: Little-endian unsigned integers of two bytes if all ids fit.
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether each token begins with a space, which such vocabularies write as Ġ.
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[number for token, number in vocabulary.items() if token[0] == "Ġ"]] = True
         self.known: dict[str, bytes | None] = {}
         self.marks = dict(zip(",.", self._encode([",", "."])))
 
@@ -41,6 +49,18 @@ class Encoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece with a space before it; none may hold or border on another."""
+        found = []
+        joined = [pieces[k : k + JOINED_PIECES] for k in range(0, len(pieces), JOINED_PIECES)]
+        for own, ids in zip(joined, self._encode([f" {' '.join(own)}" for own in joined])):
+            size = self.dtype.itemsize
+            starts = (np.flatnonzero(self.after_space[np.frombuffer(ids, self.dtype)]) * size).tolist()
+            if len(starts) != len(own):
+                raise ValueError("the tokenizer merges across spaces")
+            found += [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as the bytes of an array of ``dtype``."""
         split = [text.split(" ") for text in texts]
@@ -51,7 +71,7 @@ class Encoder:
         # a comma or full stop after a letter is a token of its own
         stems = {p: p[:-1] for p in safe if p[-1] in ",." and p[-2:-1].isalpha()}
         whole = list({stems.get(p, p) for p in safe}.difference(known))
-        found = dict.fromkeys(fresh) | dict(zip(whole, self._encode([f" {p}" for p in whole])))
+        found = dict.fromkeys(fresh) | dict(zip(whole, self._encode_pieces(whole)))
         for p, stem in stems.items():
             found[p] = (found[stem] if stem in found else known[stem]) + self.marks[p[-1]]
         if len(known) < REMEMBERED_PIECES:

@@ -32,6 +32,8 @@ from fuelstat.session import cut_lineage, new_run_folder
 
 #: Ends every document.
 END_ID = 0
+#: Stands for a null doc_id in the files; such documents come first.
+NO_ID = -(1 << 63)
 #: Documents encoded at a time.
 CHUNK = 500
 MANIFEST = "part int, path string, id_bytes int, n_docs long, n_tokens long"
@@ -41,7 +43,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Encode whole texts into ``folder`` and return the manifest: part, path, id_bytes, n_docs, n_tokens, first_token.
 
     ``folder`` is a path or URI that every executor can write, ``tokenizer``
-    the JSON text of a tokenizer. A null text counts as empty and is only its end id.
+    the JSON text of a tokenizer. A null text counts as empty and is only its
+    end id. Ids may be null or repeated.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +70,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             names = ["part", "path", "id_bytes", "n_docs", "n_tokens"]
             yield pa.record_batch([pa.array(v, t) for v, t in zip(row, types)], names)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     manifest = cut_lineage(ordered.mapInArrow(write, MANIFEST))
     before = Window.orderBy("part")
     return manifest.withColumn("first_token", F.sum("n_tokens").over(before) - F.col("n_tokens"))
@@ -94,7 +97,8 @@ def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
             )
 
     parts = manifest.repartition("path")
-    return parts.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    documents = parts.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return documents.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def token_file_report(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -242,6 +242,17 @@ def test_token_files_round_trip(docs, tmp_path):
     assert {r[0]: tuple(r)[1:] for r in token_files.read_documents(manifest, str(tmp_path)).collect()} == want
 
 
+def test_token_files_of_end_marks_and_null_or_repeated_ids(spark, tmp_path):
+    tokenizer = tokenizer_json()
+    rows = [(None, "a<|endoftext|>b <|endoftext|> c"), (None, None), (3, "x y"), (3, "x y"), (4, " \n<|endoftext|>\n z,,, 12")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    manifest = token_files.write_token_files(docs, str(tmp_path), tokenizer)
+    encode = lambda text: np.array([*Tokenizer.from_str(tokenizer).encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+    want = [(doc_id, len(encode(text)), crc32(encode(text).tobytes())) for doc_id, text in rows]
+    got = token_files.read_documents(manifest, str(tmp_path)).select("doc_id", "n_tokens", "ids_crc32").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_edited_counts_equal_a_full_count(spark):
     plain, pick, rows = Tokenizer.from_str(tokenizer_json()), random.Random(9), []
     for k, text in enumerate(_texts()):
