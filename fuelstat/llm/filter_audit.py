@@ -46,7 +46,7 @@ _SHARD = f"documents array<struct<{_DOCUMENT.replace(' ', ':')}>>".replace(",:",
 
 
 def _own_matrix(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row: the documents, their distinct words, and a matrix whose columns are places in that list."""
+    """One row: the documents, their distinct words in order, and a matrix whose columns are places in that list."""
     words, lengths, documents = [], [], []
     count = lambda text, characters: len(text) - len(text.translate(None, characters))
     for doc_id, lang, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -64,15 +64,15 @@ def _own_matrix(batch: pa.RecordBatch) -> pa.RecordBatch:
                 "characters": len(text.translate(None, _INSIDE_CHARACTERS)),
             }
         )
-    numbers = dict.fromkeys(words)
-    numbers = dict(zip(numbers, range(len(numbers))))
+    vocabulary = sorted(set(words))
+    numbers = dict(zip(vocabulary, range(len(vocabulary))))
     columns = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     width = max(1, len(numbers))
     cells, times = np.unique(np.repeat(np.arange(len(lengths)), lengths) * width + columns, return_counts=True)
     row_ends = np.searchsorted(cells, np.arange(1, len(lengths) + 1) * width)
     packed = [compress(x.astype("<i4").tobytes()) for x in (row_ends, cells % width, times)]
-    values = [documents, list(numbers), *packed]
-    types = [pa.list_(_DOCUMENT_TYPE), pa.list_(pa.binary()), *[pa.binary()] * 3]
+    values = [documents, b" ".join(vocabulary).decode() or None, *packed]
+    types = [pa.list_(_DOCUMENT_TYPE), pa.string(), *[pa.binary()] * 3]
     return pa.record_batch(
         [pa.array([v], t) for v, t in zip(values, types)], ["documents", "words", "row_ends", "columns", "times"]
     )
@@ -84,7 +84,8 @@ def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``docs`` has doc_id, lang and text. The three arrays of a shard are
     compressed little-endian integers: where each row ends (32 bits), and the
     column (64 bits) and count (32 bits) of every filled cell. Columns number
-    the distinct words, as UTF-8 bytes, in their order. A null text has an empty row.
+    the distinct words in their order, so a shard's own words, also in order,
+    find their columns by place. A null text has an empty row.
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,24 +101,21 @@ def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             columns = []
             for own, numbers in zip(batch.column(2), batch.column(4)):
                 own = np.frombuffer(decompress(own.as_py()), "<i4")
-                numbers = numbers.values if numbers.is_valid else pa.array([], pa.struct([("place", pa.int32()), ("column", pa.int64())]))
-                known = np.empty(len(numbers), "<i8")
-                known[numbers.field("place").to_numpy()] = numbers.field("column").to_numpy()
-                columns.append(compress(known[own].tobytes()))
+                columns.append(compress(numbers.values.to_numpy()[own].tobytes() if len(own) else b""))
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(columns, pa.binary()), batch.column(3)],
                 ["documents", "row_ends", "columns", "times"],
             )
 
     packed = "row_ends binary, columns binary, times binary"
-    own = docs.select("doc_id", "lang", F.col("text").cast("binary")).mapInArrow(shards, f"{_SHARD}, words array<binary>, {packed}")
+    own = docs.select("doc_id", "lang", F.col("text").cast("binary")).mapInArrow(shards, f"{_SHARD}, words string, {packed}")
     own = cut_lineage(own.withColumn("shard", F.monotonically_increasing_id()))
-    words = own.select("shard", F.posexplode("words").alias("place", "word"))
+    words = own.select("shard", F.explode(F.split("words", " ")).alias("word"))
     vocabulary = with_ranks(words.select("word").distinct(), [F.col("word")]).select("word", F.col("rank").alias("column"))
     numbers = (
         words.join(vocabulary, "word")
         .groupBy(F.col("shard").alias("_shard"))
-        .agg(F.collect_list(F.struct("place", "column")).alias("numbers"))
+        .agg(F.sort_array(F.collect_list("column")).alias("numbers"))
     )
     joined = own.join(numbers, F.col("shard") == F.col("_shard"), "left")
     matrix = joined.select("documents", "row_ends", "columns", "times", "numbers").mapInArrow(renumbered, f"{_SHARD}, {packed}")

@@ -109,7 +109,7 @@ def test_run_report_matches_brute_force(docs, rows):
 
 def test_matrix_holds_every_word_count(docs, rows):
     matrix, vocabulary = filter_audit.document_term_matrix(docs)
-    names = {r.column: bytes(r.word).decode() for r in vocabulary.collect()}
+    names = {r.column: r.word for r in vocabulary.collect()}
     assert sorted(names) == list(range(len(names)))
     got = []
     for shard in matrix.collect():
