@@ -38,6 +38,8 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
         else:
             command.add_argument("--distribution", required=True, help="folder of the delivered wholesale files")
             command.add_argument("--codes", required=True, help="folder of the recoding dictionaries")
+        if name == "deliveries":
+            command.add_argument("--split", action="store_true", help="read large files with many tasks each")
     return parser.parse_args(argv)
 
 
@@ -54,7 +56,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         loading.build_fuel_warehouse(spark, warehouse, options.retail, options.distribution, *codes).show(30, truncate=False)
     else:
         warehouse = DeliveryWarehouse(spark, options.warehouse, options.database)
-        log = deliveries.load_deliveries(warehouse, options.retail, options.distribution, *codes)
+        log = deliveries.load_deliveries(warehouse, options.retail, options.distribution, *codes, split=options.split)
         log.orderBy("origem", "arquivo").show(1000, truncate=False)
 
 
