@@ -115,3 +115,10 @@ SELECT cnpj_revenda, data AS valido_de, CAST(lead(data) OVER ({_STATION}) - 1 AS
        {', '.join(_ATTRIBUTES)}
 FROM p WHERE starts
 """
+
+PRICES_WITH_REGISTER_SQL = f"""
+SELECT r.cnpj_revenda, r.mes, r.data, r.produto, r.valor_venda, r.valor_compra, r.unidade_medida, h.valido_de,
+       {', '.join(f'h.{c}' for c in _ATTRIBUTES)}
+FROM ({CLEAN_RETAIL_SQL}) r JOIN ({STATION_HISTORY_SQL}) h
+  ON r.cnpj_revenda = h.cnpj_revenda AND h.valido_de <= r.data AND (h.valido_ate IS NULL OR h.valido_ate >= r.data)
+"""

@@ -123,6 +123,38 @@ def distribution_recode_rejects(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+# Letters with accents in upper-case Portuguese names, and the same without.
+ACCENTED, PLAIN = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ", "AAAAAEEEEIIIIOOOOOUUUUCN"
+
+
+def recode_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary names nearest to each wholesale name that fails recoding, by single-character edits.
+
+    Case and accents do not count. Only distinct names are compared, each with
+    the few names of its own dictionary; equally near ones are all suggested.
+    """
+    states, products = raw.state_codes(spark, data_dir), raw.product_codes(spark, data_dir)
+    names = lambda column, table, name, code: table.groupBy(F.col(name).alias("sugestao")).agg(
+        F.min(code).alias("codigo"), F.lit(column).alias("_coluna")
+    )
+    dictionary = (
+        names("produto", products, "nome_distribuicao", "produto")
+        .unionAll(names("regiao", states, "regiao_nome", "regiao"))
+        .unionAll(names("estado", states, "estado_nome", "estado"))
+    )
+    plain = lambda name: F.translate(F.upper(name), ACCENTED, PLAIN)
+    nearest = Window.partitionBy("coluna", "valor")
+    return (
+        distribution_recode_rejects(spark, data_dir)
+        .where("valor is not null")
+        .join(broadcast_if_small(dictionary), F.col("coluna") == F.col("_coluna"))
+        .withColumn("distancia", F.levenshtein(plain("valor"), plain("sugestao")))
+        .withColumn("_least", F.min("distancia").over(nearest))
+        .where(F.col("distancia") == F.col("_least"))
+        .select("coluna", "valor", "n", "sugestao", "codigo", "distancia")
+    )
+
+
 def price_outliers(spark: SparkSession, data_dir: str, sigmas: float = 4.0) -> DataFrame:
     """Price lines more than ``sigmas`` sample standard deviations from their group's mean.
 

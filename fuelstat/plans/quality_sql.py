@@ -191,3 +191,15 @@ SELECT 'distribuicao', arquivo, count(*)::BIGINT,
        (count(*) FILTER (TRY_CAST(replace(preco_medio, ',', '.') AS DECIMAL(10,3)) IS NULL))::BIGINT
 FROM distribution_raw GROUP BY arquivo
 """
+
+RECODE_SUGGESTIONS_SQL = f"""
+WITH names AS (
+  SELECT 'produto' AS coluna, nome_distribuicao AS sugestao, min(produto) AS codigo FROM product_codes GROUP BY ALL
+  UNION ALL SELECT 'regiao', regiao_nome, min(regiao) FROM state_codes GROUP BY ALL
+  UNION ALL SELECT 'estado', estado_nome, min(estado) FROM state_codes GROUP BY ALL),
+pairs AS (
+  SELECT r.coluna, r.valor, r.n, d.sugestao, d.codigo,
+         levenshtein(strip_accents(upper(r.valor)), strip_accents(upper(d.sugestao)))::INT AS distancia
+  FROM ({DISTRIBUTION_RECODE_REJECTS_SQL}) r JOIN names d USING (coluna) WHERE r.valor IS NOT NULL)
+SELECT * FROM pairs QUALIFY distancia = min(distancia) OVER (PARTITION BY coluna, valor)
+"""

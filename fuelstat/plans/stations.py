@@ -20,6 +20,7 @@ from fuelstat.functions.stats import count_ratio, exact_mean, exact_ratio, mean_
 from fuelstat.functions.taxid import company_root, tax_id_digits, tax_id_is_valid
 from fuelstat.operators.components import connected_components
 from fuelstat.plans import inputs
+from fuelstat.plans.storage import STATION_ATTRIBUTES, station_periods
 from fuelstat.schemas import RATIO_TYPE
 from fuelstat.sources import raw
 
@@ -310,3 +311,31 @@ def brand_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("valor_venda").alias("n_precos"),
         F.count_distinct("cnpj_revenda").alias("postos"),
     )
+
+
+def with_register(prices: DataFrame, periods: DataFrame) -> DataFrame:
+    """``prices`` with the period of ``periods`` (cnpj_revenda, valido_de, ...) that holds each one's date.
+
+    Rows before a station's first period are left out. Periods are looked up once
+    per station and day, so however many prices a station has, its window holds days.
+    """
+    register = [c for c in periods.columns if c not in ("cnpj_revenda", "valido_ate")]
+    days = prices.select("cnpj_revenda", "data").distinct().withColumn("_period", F.lit(None))
+    starts = periods.select("cnpj_revenda", F.col("valido_de").alias("data"), F.struct(*register).alias("_period"))
+    # at equal dates the period comes first
+    so_far = Window.partitionBy("cnpj_revenda").orderBy("data", F.col("_period").isNull())
+    found = (
+        starts.unionByName(days)
+        .withColumn("_now", F.last("_period", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("_period is null and _now is not null")
+        .select("cnpj_revenda", "data", "_now.*")
+    )
+    return prices.join(found, ["cnpj_revenda", "data"])
+
+
+def prices_with_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated price of a known station, with the name, address and brand that the station had that day."""
+    retail = inputs.cleaned_retail(spark, data_dir)
+    own = ("cnpj_revenda", "mes", "data", "produto", "valor_venda", "valor_compra", "unidade_medida")
+    prices = retail.where(all_present("cnpj_revenda", "data")).select(*own)
+    return with_register(prices, station_periods(retail)).select(*own, "valido_de", *STATION_ATTRIBUTES)
