@@ -36,8 +36,8 @@ from fuelstat.llm import tables
 MIN_BYTES = 50
 #: Bytes of the short strings whose hashes deal the stretches out.
 ANCHOR_BYTES = 20
-#: Anchors are dealt to so many places per shuffle partition.
-PLACES_PER_PARTITION = 4
+#: Anchors are dealt to one place for so many bytes of text. Small places are sorted faster and take less memory.
+PLACE_BYTES = 1 << 20
 #: Documents cut at a time.
 CHUNK = 500
 
@@ -75,13 +75,15 @@ def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends[bases + lengths] = True
     symbols = np.where(ends, 0, text.astype(np.int64) + 1)
 
-    ahead = np.append(symbols, np.zeros(6, np.int64))
-    rank = sum(ahead[k : k + len(text)] * 257 ** (6 - k) for k in range(7))
+    ahead_by = lambda values, k: np.append(values[k:], np.zeros(min(k, len(values)), np.int64))
+    rank = sum(ahead_by(symbols, k) * 257 ** (6 - k) for k in range(7))
     rank, width = np.unique(rank, return_inverse=True)[1], 7
-    while width < MIN_BYTES:  # suffixes sorted by their first 7, 14, 28, ... bytes
-        after = np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))[: len(rank)]
-        rank = np.unique(rank * (len(text) + 257) + after, return_inverse=True)[1]
-        width *= 2
+    while width < MIN_BYTES:  # suffixes sorted by their first 7, 21, 63 bytes, or 7, 14, ...
+        n = int(rank.max()) + 1
+        times = 3 if n**3 < 1 << 63 else 2  # as many ranks as fit into one number
+        rank = sum(ahead_by(rank, k * width) * n ** (times - 1 - k) for k in range(times))
+        rank = np.unique(rank, return_inverse=True)[1]
+        width *= times
     suffixes = np.argsort(rank, kind="stable")
     place = np.empty(len(text), np.int64)
     place[suffixes] = np.arange(len(text))
@@ -188,12 +190,11 @@ def _first_documents(table: pa.Table) -> pa.Table:
     return pa.table({"piece_key": keys, "runs": pa.ListArray.from_arrays(ends, runs)})
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, n_places: int) -> DataFrame:
     """(doc_id, spans): the bytes, from start to before end, that also stand in a document with a smaller id.
 
     ``texts`` has doc_id and text, as bytes. Spans may overlap.
     """
-    n_places = PLACES_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
         for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
@@ -267,12 +268,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * 4, kinds)]
             yield pa.record_batch([batch.column(0), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     originals = texts.groupBy(F.unhex(F.md5("text")).alias("key")).agg(F.min("doc_id").alias("_first")).select("_first")
     # only left joins on doc_id follow, so the texts are shuffled once for all of them
     texts = texts.join(originals, F.col("doc_id") == F.col("_first"), "left")
     is_copy = F.col("_first").isNull()
-    found = repeated_spans(texts.select("doc_id", F.when(~is_copy, F.col("text")).alias("text")))
+    found = repeated_spans(texts.select("doc_id", F.when(~is_copy, F.col("text")).alias("text")), n_bytes // PLACE_BYTES + 1)
     return (
         texts.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
         .select("doc_id", "text", is_copy.alias("is_copy"), "spans")
