@@ -14,8 +14,9 @@ from fuelstat.functions.parsing import ETHANOL, GASOLINE
 from fuelstat.functions.predicates import all_present
 from fuelstat.functions.stats import exact_ratio
 from fuelstat.operators import monthly
-from fuelstat.plans import inputs
+from fuelstat.plans import deliveries, inputs
 from fuelstat.sources import raw
+from fuelstat.sources.deliveries import DeliveryWarehouse
 from fuelstat.sources.warehouse import Warehouse
 
 DEFAULT_MONTH = "2023-06"
@@ -47,13 +48,16 @@ def distribution_product_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stations_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct stations (exact tax-id text) that ever carried each brand, largest first."""
-    retail = inputs.cleaned_retail(spark, data_dir)
-    return (
-        retail.groupBy("bandeira")
-        .agg(F.count_distinct("cnpj_revenda").alias("c"))
-        .orderBy(F.desc("c"), F.asc_nulls_last("bandeira"))
-    )
+    """Distinct stations (exact tax-id text) that ever carried each brand, largest first.
+
+    A warehouse kept by delivery answers from its stored sets of stations.
+    """
+    if isinstance(data_dir, DeliveryWarehouse):
+        counts = deliveries.stations_per_brand(data_dir)
+    else:
+        retail = inputs.cleaned_retail(spark, data_dir)
+        counts = retail.groupBy("bandeira").agg(F.count_distinct("cnpj_revenda").alias("c"))
+    return counts.orderBy(F.desc("c"), F.asc_nulls_last("bandeira"))
 
 
 def retail_price_ranking(
