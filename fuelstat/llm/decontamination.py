@@ -40,17 +40,17 @@ _WORD_BYTES = bytes(
     b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower()
 )
 _SEGMENT = pa.schema(
-    [(name, pa.binary()) for name in ("doc_ids", "doc_words", "terms", "term_rows", "positions")]
+    [(name, pa.binary()) for name in ("doc_ids", "named", "row_keys", "doc_words", "terms", "term_rows", "positions")]
 )
 SEGMENT = ", ".join(f"{name} binary" for name in _SEGMENT.names)
-MATCH = "doc_id long, item_id string, first long, last long, exact boolean"
+MATCH = "doc_id long, row_key long, item_id string, first long, last long, exact boolean"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORD_BYTES).split()
 
 
-def _segment(doc_ids: list[int], texts: list[bytes | None]) -> dict[str, bytes]:
+def _segment(doc_ids: pa.Array, row_keys: pa.Array, texts: list[bytes | None]) -> dict[str, bytes]:
     words, lengths = [], []
     for text in texts:
         own = words_of(text)
@@ -61,7 +61,9 @@ def _segment(doc_ids: list[int], texts: list[bytes | None]) -> dict[str, bytes]:
     codes = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
     places = np.arange(len(words), dtype=np.int64) + np.repeat(np.arange(len(texts)) * GAP, lengths)
     return {
-        "doc_ids": np.array(doc_ids, np.int64).tobytes(),
+        "doc_ids": doc_ids.fill_null(0).to_numpy().tobytes(),
+        "named": doc_ids.is_valid().to_numpy(zero_copy_only=False).tobytes(),
+        "row_keys": row_keys.to_numpy().tobytes(),
         "doc_words": np.array(lengths, np.int64).tobytes(),
         "terms": b" ".join(numbers),
         "term_rows": np.bincount(codes, minlength=len(numbers)).astype(np.int32).tobytes(),
@@ -69,14 +71,22 @@ def _segment(doc_ids: list[int], texts: list[bytes | None]) -> dict[str, bytes]:
     }
 
 
+def _names(segment: dict[str, bytes], rows: np.ndarray | slice = slice(None)) -> tuple[pa.Array, np.ndarray]:
+    """The doc_id, null where it was, and row_key of documents of a segment."""
+    ids, named, keys = (
+        np.frombuffer(segment[c], kind)[rows] for c, kind in (("doc_ids", np.int64), ("named", bool), ("row_keys", np.int64))
+    )
+    return pa.array(ids, mask=~named), keys
+
+
 def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), batch.column(1)
+        ids, texts, keys = batch.columns
         ends = np.cumsum([x or 0 for x in pc.binary_length(texts).to_pylist()]) // SEGMENT_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1), len(ids)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
-                yield pa.RecordBatch.from_pylist([_segment(ids[a:b], texts[a:b].to_pylist())], schema=_SEGMENT)
+                yield pa.RecordBatch.from_pylist([_segment(ids[a:b], keys[a:b], texts[a:b].to_pylist())], schema=_SEGMENT)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -84,18 +94,20 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     A null text has no words. Every document has its place in the index, with or without words.
     """
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(_index_batches, SEGMENT)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), tables.row_key())
+    return rows.mapInArrow(_index_batches, SEGMENT)
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
-    """(doc_id, n_words) of every indexed document."""
+    """(doc_id, row_key, n_words) of every indexed document."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, words in zip(*batch.to_pydict().values()):
-                yield pa.record_batch([np.frombuffer(ids, np.int64), np.frombuffer(words, np.int64)], ["doc_id", "n_words"])
+            for segment in batch.to_pylist():
+                words = np.frombuffer(segment["doc_words"], np.int64)
+                yield pa.record_batch([*_names(segment), words], ["doc_id", "row_key", "n_words"])
 
-    return index.select("doc_ids", "doc_words").mapInArrow(lengths, "doc_id long, n_words long")
+    return index.select("doc_ids", "named", "row_keys", "doc_words").mapInArrow(lengths, "doc_id long, row_key long, n_words long")
 
 
 class _Phrases:
@@ -148,7 +160,7 @@ class _Phrases:
 
 
 def search(index: DataFrame, items: list[tuple[str, str | None]], n_words: int = PHRASE_WORDS, slack: int = 0) -> DataFrame:
-    """(doc_id, item_id, first, last, exact): the words of each document that lie in phrases of each item.
+    """(doc_id, row_key, item_id, first, last, exact): the words of each document that lie in phrases of each item.
 
     Overlapping matches of one item are one row, with the numbers of its first
     and last word in the document. ``slack`` adds near matches (exact is false),
@@ -175,13 +187,13 @@ def search(index: DataFrame, items: list[tuple[str, str | None]], n_words: int =
                 ends = last[np.append(heads[1:], len(doc)) - 1] if len(doc) else last
                 yield pa.record_batch(
                     [
-                        np.frombuffer(segment["doc_ids"], np.int64)[doc[heads]],
+                        *_names(segment, doc[heads]),
                         pa.array(phrases.items[owner[heads]], pa.string()),
                         first[heads],
                         ends,
                         exact[heads],
                     ],
-                    ["doc_id", "item_id", "first", "last", "exact"],
+                    ["doc_id", "row_key", "item_id", "first", "last", "exact"],
                 )
 
     return index.mapInArrow(matches, MATCH)
@@ -200,26 +212,24 @@ def find_items(index: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     return found
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, n_words, n_hit, items, contaminated) for every document.
-
-    n_hit counts the words that lie in any exact test phrase, once each.
-    """
+def row_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``contamination`` with the ``row_key`` of every row."""
     index = cut_lineage(build_index(docs))
-    before = Window.partitionBy("doc_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("row_key").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.col("first") - 1, F.coalesce(F.max("last").over(before), F.lit(-1)))
     hits = (
         find_items(index, benchmark)
         .withColumn("fresh", F.greatest(F.col("last") - seen, F.lit(0)))
-        .groupBy(F.col("doc_id").alias("_id"))
+        .groupBy(F.col("row_key").alias("_key"))
         .agg(F.sum("fresh").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
     )
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (
         document_lengths(index)
-        .join(hits, F.col("doc_id") == F.col("_id"), "left")
+        .join(hits, F.col("row_key") == F.col("_key"), "left")
         .select(
             "doc_id",
+            "row_key",
             "n_words",
             n_hit.alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -228,10 +238,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, n_words, n_hit, items, contaminated) for every row of ``docs``.
+
+    n_hit counts the words that lie in any exact test phrase, once each. Ids
+    may be null or repeated; every row is judged by its own text.
+    """
+    return row_contamination(docs, benchmark).drop("row_key")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones, columns unchanged. Ids may be null or repeated."""
-    keyed = docs.select(tables.row_key().alias("doc_id"), "text")
-    found = contamination(keyed, benchmark).where("contaminated").select(F.col("doc_id").alias("_key"))
+    found = row_contamination(docs, benchmark).where("contaminated").select(F.col("row_key").alias("_key"))
     return docs.withColumn("_key", tables.row_key()).join(found, "_key", "left_anti").select(*docs.columns)
 
 

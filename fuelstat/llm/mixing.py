@@ -104,10 +104,11 @@ def plan_copies(
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its copies say, columns unchanged."""
-    planned = attach_by_id(docs, plan_copies(docs, **options), "doc_id", ["copies"])
+    plan = plan_copies(docs, **options).withColumnRenamed("copies", "_copies")
     return (
-        planned.where("copies > 0")
-        .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        attach_by_id(docs, plan, "doc_id", ["_copies"])
+        .where("_copies > 0")
+        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
         .select(*docs.columns)
     )
 

@@ -40,6 +40,8 @@ ANCHOR_BYTES = 20
 PLACE_BYTES = 1 << 20
 #: Documents cut at a time.
 CHUNK = 500
+#: Stands for a null doc_id, which so comes after all others.
+NO_ID = (1 << 63) - 1
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -193,17 +195,21 @@ def _first_documents(table: pa.Table) -> pa.Table:
 def repeated_spans(texts: DataFrame, n_places: int) -> DataFrame:
     """(doc_id, spans): the bytes, from start to before end, that also stand in a document with a smaller id.
 
-    ``texts`` has doc_id and text, as bytes. Spans may overlap.
+    ``texts`` has doc_id, text, as bytes, and turn, which numbers the texts of
+    one id. The turn stands in the upper 32 bits of start and end. Spans may overlap.
     """
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
-        for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+        ids, turns = (batch.column(k).to_pylist() for k in (0, 3))
+        for doc_id, text, shared, turn in zip(ids, batch.column(1), batch.column(2), turns):
+            if not text.is_valid:
+                continue
             if shared.is_valid:
                 text = text.as_py()
                 anchors, starts, ends = cut_pieces(text, n_places)
                 chosen = np.isin(anchors, shared.values.to_numpy())
                 for anchor, start, end in zip(*(x[chosen].tolist() for x in (anchors, starts, ends))):
-                    yield doc_id, anchor, start, text[start:end]
+                    yield doc_id, anchor, turn << 32 | start, text[start:end]
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,11 +229,11 @@ def repeated_spans(texts: DataFrame, n_places: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), CHUNK):
                 rows = [(doc_id, start, xxh3_128_digest(piece)) for doc_id, _, start, piece in pieces(batch.slice(at, CHUNK))]
-                columns = zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.int32(), pa.binary()))
+                columns = zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.int64(), pa.binary()))
                 yield pa.record_batch([pa.array(c, kind) for c, kind in columns], ["doc_id", "at", "piece_key"])
 
     shared = shared_anchors(texts, n_places).withColumnRenamed("doc_id", "_id")
-    chosen = texts.join(shared, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "anchors")
+    chosen = texts.join(shared, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "anchors", "turn")
     firsts = (
         chosen.mapInArrow(distinct, "place long, pieces binary, lengths array<int>, firsts array<long>")
         .groupBy("place")
@@ -236,7 +242,7 @@ def repeated_spans(texts: DataFrame, n_places: int) -> DataFrame:
     earlier = F.filter("runs", lambda run: run["first"] < F.col("doc_id"))
     span = lambda run: F.struct((F.col("at") + run["start"]).alias("start"), (F.col("at") + run["end"]).alias("end"))
     return (
-        chosen.mapInArrow(located, "doc_id long, at int, piece_key binary")
+        chosen.mapInArrow(located, "doc_id long, at long, piece_key binary")
         .join(firsts, "piece_key")
         .select("doc_id", F.transform(earlier, span).alias("spans"))
         .where(F.size("spans") > 0)
@@ -249,18 +255,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) for every document; ``kept`` is what remains, as bytes.
 
     Texts are judged as they came, not as others leave them, and as UTF-8
-    bytes, so a character can lose a part. A null text counts as empty. Ids
-    must be unique and not null.
+    bytes, so a character can lose a part. A null text counts as empty. A null
+    id comes after all others. Rows with one id, or none, take nothing from each other.
     """
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, is_copy, spans in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3)):
+            for text, turn, spans in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3)):
                 text = np.frombuffer(text.as_py() or b"", np.uint8)
-                gone = np.full(len(text), is_copy and len(text) >= MIN_BYTES)
-                if spans.is_valid:
-                    starts, ends = (np.bincount(spans.values.field(k).to_numpy(), minlength=len(text) + 1) for k in (0, 1))
+                gone = np.full(len(text), turn is None and len(text) >= MIN_BYTES)
+                if spans.is_valid and turn is not None:
+                    own = [spans.values.field(k).to_numpy() - (turn << 32) for k in (0, 1)]
+                    own = [places[(own[0] >= 0) & (own[0] < 1 << 32)] for places in own]
+                    starts, ends = (np.bincount(places, minlength=len(text) + 1) for places in own)
                     gone |= np.cumsum(starts - ends)[:-1] > 0
                 n_spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((text[~gone].tobytes(), len(text), int(gone.sum()), n_spans))
@@ -269,16 +277,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column(0), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    originals = texts.groupBy(F.unhex(F.md5("text")).alias("key")).agg(F.min("doc_id").alias("_first")).select("_first")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    key = F.unhex(F.md5("text"))
+    originals = (
+        texts.groupBy(key.alias("key"))
+        .agg(F.min("doc_id").alias("_first"))
+        .groupBy("_first")
+        .agg(F.sort_array(F.collect_list("key")).alias("_keys"))
+    )
     # only left joins on doc_id follow, so the texts are shuffled once for all of them
-    texts = texts.join(originals, F.col("doc_id") == F.col("_first"), "left")
-    is_copy = F.col("_first").isNull()
-    found = repeated_spans(texts.select("doc_id", F.when(~is_copy, F.col("text")).alias("text")), n_bytes // PLACE_BYTES + 1)
+    texts = texts.join(originals, F.col("doc_id") == F.col("_first"), "left").select(
+        "doc_id", "text", F.nullif(F.array_position("_keys", key), F.lit(0).cast("long")).alias("turn")
+    )
+    firsts = texts.select("doc_id", F.when(F.col("turn").isNotNull(), F.col("text")).alias("text"), "turn")
+    found = repeated_spans(firsts, n_bytes // PLACE_BYTES + 1)
     return (
         texts.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-        .select("doc_id", "text", is_copy.alias("is_copy"), "spans")
+        .select("doc_id", "text", "turn", "spans")
         .mapInArrow(removed, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
     )
 
 

@@ -57,24 +57,26 @@ def _matches(kind: str, pattern: str, group: int) -> Column:
 
 
 def find_patterns(docs: DataFrame) -> DataFrame:
-    """(doc_id, kind, start, end, value) for matches of ``PATTERNS`` and candidates of kind ``RANDOM``.
+    """(doc_id, row_key, kind, start, end, value) for matches of ``PATTERNS`` and candidates of kind ``RANDOM``.
 
     Matches of a kind do not overlap. ``start`` and ``end`` (exclusive) count
     characters. They follow from the lengths of the matches and of the text
-    between them, summed along each document.
+    between them, summed along each document. Rows that agree in id and text
+    are summed together, so the sums are divided by their number.
     """
     patterns = PATTERNS | {RANDOM: (CANDIDATE, 0, 24)}
     hit = docs.where(F.col("text").rlike("|".join(f"(?:{p})" for p, _, _ in patterns.values())))
     found = F.concat(*[_matches(kind, pattern, group) for kind, (pattern, group, _) in patterns.items()])
-    so_far = Window.partitionBy("doc_id", "kind").orderBy("i")
+    so_far = Window.partitionBy("row_key", "kind").orderBy("i")
+    length, rows = F.sum(F.col("gap") + F.length("match")).over(so_far), F.count_if(F.col("i") == 0).over(so_far)
     least = F.create_map(*[F.lit(x) for kind, (_, _, n) in patterns.items() for x in (kind, n)])
     return (
-        hit.select("doc_id", F.explode(found).alias("m"))
-        .select("doc_id", "m.*")
+        hit.select("doc_id", tables.row_key().alias("row_key"), F.explode(found).alias("m"))
+        .select("doc_id", "row_key", "m.*")
         .where("match is not null")
-        .withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
+        .withColumn("end", (length / rows).cast("long"))
         .where(F.length("value") >= least[F.col("kind")])
-        .select("doc_id", "kind", (F.col("end") - F.length("match")).alias("start"), "end", "value")
+        .select("doc_id", "row_key", "kind", (F.col("end") - F.length("match")).alias("start"), "end", "value")
     )
 
 
@@ -148,14 +150,11 @@ def random_tokens(tokens: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFr
     )
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """(doc_id, kind, start, end) of all secrets; random tokens count where no known form covers them.
-
-    A null text has none. ``end`` is exclusive; both count characters.
-    """
+def row_secrets(docs: DataFrame) -> DataFrame:
+    """``find_secrets`` with the ``row_key`` of every row."""
     found = cut_lineage(find_patterns(docs))
     kind = F.array_position(F.array(*map(F.lit, [*PATTERNS, RANDOM])), F.col("kind"))
-    in_text = Window.partitionBy("doc_id").orderBy("start", kind)
+    in_text = Window.partitionBy("row_key").orderBy("start", kind)
     known = F.col("kind") != RANDOM
     before = F.max(F.when(known, F.col("end"))).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(known, F.col("start"))).over(in_text.rowsBetween(1, Window.unboundedFollowing))
@@ -164,23 +163,35 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return found.where(known).unionAll(random_tokens(others)).drop("value")
 
 
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """(doc_id, kind, start, end) of all secrets; random tokens count where no known form covers them.
+
+    A null text has none. ``end`` is exclusive; both count characters. Ids may
+    be null or repeated; every row has the secrets of its own text.
+    """
+    return row_secrets(docs).drop("row_key")
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
-    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    return count_secrets(tables.documents(spark, data_dir))
+
+
+def count_secrets(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: how many secrets of each kind it has, where, and a checksum of the places of known forms."""
     order = F.array_position(F.array(*map(F.lit, [*PATTERNS, RANDOM])), F.col("kind")).alias("order")
     place = F.concat_ws(":", "kind", "start", "end").alias("place")
-    count = lambda kind: F.count_if(F.col("kind") == kind).alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("all", lambda p: p["kind"] == kind)).cast("long").alias(f"n_{kind}")
     per_text = (
-        find_secrets(docs)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(
-            *map(count, [*PATTERNS, RANDOM]),
-            F.sort_array(F.collect_list(F.struct("start", order, "kind", place))).alias("all"),
-        )
+        row_secrets(docs)
+        .groupBy(F.col("row_key").alias("_key"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", order, "kind", place))).alias("all"))
+        .select("_key", "all", *map(count, [*PATTERNS, RANDOM]))
     )
     joined = lambda places: F.coalesce(F.array_join(F.transform(places, lambda p: p["place"]), ","), F.lit(""))
     known = F.filter("all", lambda p: p["kind"] != RANDOM)
-    return docs.select("doc_id").join(per_text, F.col("doc_id") == F.col("_id"), "left").select(
+    rows = docs.select("doc_id", tables.row_key().alias("row_key"))
+    return rows.join(per_text, F.col("row_key") == F.col("_key"), "left").select(
         "doc_id",
         *[F.coalesce(f"n_{kind}", F.lit(0)).alias(f"n_{kind}") for kind in PATTERNS],
         F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),

@@ -39,9 +39,9 @@ def assign_shards(rows: DataFrame, n_shards: int = N_SHARDS, seed: int = SEED) -
 
 
 def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = SEED) -> DataFrame:
-    """``docs`` with the columns ``shard`` and ``slot``; the texts are shuffled once."""
+    """``docs`` with the columns ``shard`` and ``slot``, in place of any that it has; the texts are shuffled once."""
     plan = assign_shards(docs.select("doc_id", "source"), n_shards, seed)
-    return attach_by_id(docs, plan, "doc_id", ["shard", "slot"])
+    return attach_by_id(docs.drop("shard", "slot"), plan, "doc_id", ["shard", "slot"])
 
 
 def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -288,6 +289,50 @@ def test_pipeline_with_null_and_repeated_ids(spark, tmp_path):
     assert sorted(got, key=str) == sorted([(1, a), (2, b), (None, c), (3, d), (3, e)], key=str)
 
 
+def test_every_row_is_judged_by_its_own_text_whatever_its_id(spark):
+    passage, item = " ".join(WORDS * 2)[:80], "nine grey walls stood quietly over there"
+    # made-up credentials
+    texts = [
+        f"token = abcdef1 {passage} token: abcdef2", f"start {passage}", f"{item} password=hunter22", f"x {passage} {item}",
+        f"AKIA{'A1B2' * 4} {passage} end", f"{item} and {item}", "", None, "short token=abcdefg",
+    ]
+    ids = [2, 2, 1, None, None, 2, 1, None, 1]
+    rows = [*zip(ids, texts), (2, texts[0]), (None, texts[3]), (9, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    in_order = lambda found: sorted(found, key=str)
+
+    hits = decontamination.contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    want = [(k, 7 * (t or "").count(item)) for k, t in rows]
+    assert in_order((r.doc_id, r.n_hit) for r in hits.collect()) == in_order(want)
+
+    def places(text):
+        known = [(m.span(), "assign") for m in re.finditer(r"(token|password)\s*[:=]\s*\w{6,}", text or "")]
+        known += [(m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]{16}", text or "")]
+        return ",".join(f"{kind}:{start}:{end}" for (start, end), kind in sorted(known))
+
+    found = secret_scan.count_secrets(docs).collect()
+    assert in_order((r.doc_id, r.spans) for r in found) == in_order((k, places(t)) for k, t in rows)
+
+    order = lambda doc_id: 99 if doc_id is None else doc_id
+    first = {}
+    for k, text in rows:
+        for p in range(len(text or "") - 49):
+            first[text[p : p + 50]] = min(order(k), first.get(text[p : p + 50], 99))
+    want = []
+    for k, text in rows:
+        gone = {q for p in range(len(text or "") - 49) if first[text[p : p + 50]] < order(k) for q in range(p, p + 50)}
+        want.append((k, "".join(c for p, c in enumerate(text or "") if p not in gone)))
+    assert in_order((r.doc_id, bytes(r.kept).decode()) for r in passages.remove_repeats(docs).collect()) == in_order(want)
+
+
+def test_mix_and_shards_of_documents_with_columns_of_the_same_names(docs):
+    named = docs.withColumns({c: F.lit("own") for c in ("copies", "shard", "slot", "rank", "size", "target", "row_key")})
+    mixed = mixing.mix_documents(named)
+    assert mixed.columns == named.columns and mixed.where("copies <> 'own'").isEmpty()
+    shards = sharding.shard_documents(mixed, n_shards=4)
+    assert sorted(shards.columns) == sorted(named.columns) and {r.shard for r in shards.collect()} == {0, 1, 2, 3}
+
+
 def test_empty_tables(docs, labels, benchmark):
     none = docs.limit(0)
     for result in (
