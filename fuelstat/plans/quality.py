@@ -5,7 +5,7 @@ coverage, outliers and robust order statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelstat.functions.parsing import repair_product
@@ -54,18 +54,23 @@ def dedupe_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_digest(*columns: str) -> Column:
+    """128 bits that tell lines apart by the exact text of ``columns``, nulls included."""
+    lengths = F.concat_ws(",", *[F.coalesce(F.length(c).cast("string"), F.lit("-")) for c in columns])
+    return F.substring(F.unhex(F.sha2(F.concat_ws(":", lengths, F.concat_ws("", *columns)), 256)), 1, 16)
+
+
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file: lines, distinct lines, repeats and lines already delivered earlier.
 
-    Lines are first reduced to one row per (line, file); a window over each
-    distinct line then finds the first file that carried it. A line occurs
-    in few files, so these windows stay small.
+    Lines are compared by digests, so their text is never shuffled. They are
+    first reduced to one row per (line, file); a window over each distinct line
+    then finds the first file that carried it. A line occurs in few files, so
+    these windows stay small.
     """
-    rows = raw.retail_raw(spark, data_dir)
-    per_file = rows.groupBy(*RETAIL_SURVEY_COLUMNS, SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
-    first = F.min(SOURCE_FILE).over(Window.partitionBy(*RETAIL_SURVEY_COLUMNS))
+    rows = raw.retail_raw(spark, data_dir).select(line_digest(*RETAIL_SURVEY_COLUMNS).alias("_line"), SOURCE_FILE)
+    per_file = rows.groupBy("_line", SOURCE_FILE).agg(F.count(F.lit(1)).alias("_copies"))
+    first = F.min(SOURCE_FILE).over(Window.partitionBy("_line"))
     marked = per_file.select(
         SOURCE_FILE, "_copies", (first < F.col(SOURCE_FILE)).alias("_earlier")
     )

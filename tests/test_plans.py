@@ -91,3 +91,8 @@ def test_cleaning_can_keep_known_products_only(spark, sf0001):
     labels = {r["produto"] for r in kept.select("produto").distinct().collect()}
     assert labels <= {"GASOLINA", "ETANOL", " ETANOL "}
     assert kept.count() == cleaning.clean_known_products(lines, ["GASOLINA", "ETANOL"]).count()
+
+
+def test_repeated_lines_are_counted_without_shuffling_their_text(spark, sf0001):
+    plan = _plan(quality.duplicate_lines_report(spark, sf0001))
+    assert "hashpartitioning(_line" in plan and "hashpartitioning(regiao" not in plan
