@@ -47,8 +47,12 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct survey line, with the first file that carried it and its copies."""
-    rows = raw.retail_raw(spark, data_dir)
+    """One row per distinct survey line, with the first file that carried it and its copies.
+
+    Equal lines meet by station. Files list their lines by station, and lines that
+    stay together in the shuffle compress far better than scattered ones.
+    """
+    rows = raw.retail_raw(spark, data_dir).repartition("municipio", "cnpj_revenda")
     return rows.groupBy(*RETAIL_SURVEY_COLUMNS).agg(
         F.min(SOURCE_FILE).alias(SOURCE_FILE), F.count(F.lit(1)).alias("copies")
     )

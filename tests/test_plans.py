@@ -96,3 +96,7 @@ def test_cleaning_can_keep_known_products_only(spark, sf0001):
 def test_repeated_lines_are_counted_without_shuffling_their_text(spark, sf0001):
     plan = _plan(quality.duplicate_lines_report(spark, sf0001))
     assert "hashpartitioning(_line" in plan and "hashpartitioning(regiao" not in plan
+
+
+def test_equal_lines_meet_by_station(spark, sf0001):
+    assert "hashpartitioning(municipio" in _plan(quality.dedupe_retail_lines(spark, sf0001))
