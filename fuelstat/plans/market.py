@@ -281,8 +281,11 @@ def weekly_state_means(spark: SparkSession, data_dir: str) -> DataFrame:
         all_present("data", "estado", "produto", "valor_venda")
     )
     monday = F.date_sub(F.col("data"), (F.dayofweek("data") + 5) % 7)
+    # Nearly every price has a station and week of its own, so adding up before the
+    # shuffle would only fill each task's memory.
     return (
-        cleaned.withColumn("semana", monday)
+        cleaned.select(monday.alias("semana"), "regiao", "estado", "produto", "valor_venda", "cnpj_revenda")
+        .repartition("semana", "estado", "produto")
         .groupBy("semana", "regiao", "estado", "produto")
         .agg(
             F.count("valor_venda").alias("n_precos"),

@@ -100,3 +100,7 @@ def test_repeated_lines_are_counted_without_shuffling_their_text(spark, sf0001):
 
 def test_equal_lines_meet_by_station(spark, sf0001):
     assert "hashpartitioning(municipio" in _plan(quality.dedupe_retail_lines(spark, sf0001))
+
+
+def test_weekly_means_shuffle_once(spark, sf0001):
+    assert _plan(market.weekly_state_means(spark, sf0001)).count("hashpartitioning") == 1
