@@ -22,6 +22,7 @@ from fuelstat.operators.components import connected_components
 from fuelstat.plans import inputs
 from fuelstat.plans.storage import STATION_ATTRIBUTES, station_periods
 from fuelstat.schemas import RATIO_TYPE
+from fuelstat.session import cut_lineage
 from fuelstat.sources import raw
 
 UNBRANDED = "BRANCA"
@@ -278,12 +279,13 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     other than ``S/N``, postcode). Groups are connected components of these
     links; each is named by its smallest tax-id text.
     """
-    rows = raw.retail_raw(spark, data_dir).where(F.col("cnpj_revenda").isNotNull())
+    address = ("estado", "municipio", "endereco_rua", "endereco_numero", "endereco_cep")
+    lines = raw.retail_raw(spark, data_dir).where(F.col("cnpj_revenda").isNotNull())
+    rows = cut_lineage(lines.select("cnpj_revenda", *address).distinct())  # few, and read many times below
     digits = tax_id_digits("cnpj_revenda")
     by_digits = rows.where(F.length(digits) == 14).select(
         "cnpj_revenda", F.concat(F.lit("D|"), digits).alias("key")
     )
-    address = ("estado", "municipio", "endereco_rua", "endereco_numero", "endereco_cep")
     by_address = rows.where(
         all_present(*address) & (F.col("endereco_numero") != "S/N")
     ).select(

@@ -104,3 +104,7 @@ def test_equal_lines_meet_by_station(spark, sf0001):
 
 def test_weekly_means_shuffle_once(spark, sf0001):
     assert _plan(market.weekly_state_means(spark, sf0001)).count("hashpartitioning") == 1
+
+
+def test_station_groups_read_the_lines_once(spark, sf0001):
+    assert "retail_raw" not in _plan(stations.station_identity_groups(spark, sf0001))
