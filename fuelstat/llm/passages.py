@@ -13,8 +13,10 @@ which anchors occur in two documents, and only the pieces of those are compared.
 Within a place, the suffixes of all pieces are sorted, and the common prefixes
 of neighbouring suffixes are derived from the Burrows-Wheeler transform: strings
 are extended to the left breadth-first, one byte per turn, and the end of each
-new string's interval settles one common prefix. It stops at ``MIN_BYTES``: what
-is not settled by then is long enough, and marks equal stretches.
+new string's interval settles one common prefix. Short prefixes are known from the
+sorting, so the strings begin with the length that it has compared by its last
+turn. It stops at ``MIN_BYTES``: what is not settled by then is long enough, and
+marks equal stretches.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -53,16 +54,20 @@ def cut_pieces(text: bytes, n_places: int) -> tuple[np.ndarray, np.ndarray, np.n
     """
     if len(text) < MIN_BYTES:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    eights = np.ascontiguousarray(sliding_window_view(np.frombuffer(text, np.uint8), 8)).view("<u8")[:, 0]
-    n = len(text) - ANCHOR_BYTES + 1
-    hashes = sum(eights[k : k + n] * m for k, m in zip((0, 8, ANCHOR_BYTES - 8), _MIX))
-    least, width = (hashes ^ (hashes >> np.uint64(29))) * _MIX[0], 1
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=1).copy()  # the eight bytes from each place on
+    n, last = len(text) - ANCHOR_BYTES + 1, ANCHOR_BYTES - 8
+    hashes = eights[:n] * _MIX[0]
+    hashes += eights[8 : 8 + n] * _MIX[1]
+    hashes += eights[last : last + n] * _MIX[2]
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= _MIX[0]
+    least, width = hashes, 1
     while width < MIN_BYTES - ANCHOR_BYTES + 1:  # the smallest of 1, 2, 4, ... neighbours
         step = min(width, MIN_BYTES - ANCHOR_BYTES + 1 - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-    ends = np.append(starts[1:], len(least)) - 1 + MIN_BYTES
+    bounds = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]))
+    starts, ends = bounds[:-1], bounds[1:] - 1 + MIN_BYTES
     mixed = (least[starts] ^ (least[starts] >> np.uint64(32))) * _MIX[1]
     low, place = mixed >> np.uint64(32), (mixed ^ (mixed >> np.uint64(31))) % np.uint64(n_places)
     return (place << np.uint64(32) | low).view(np.int64), starts, ends
@@ -75,29 +80,34 @@ def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     bases = np.cumsum(lengths + 1) - lengths - 1
     ends = np.zeros(len(text), bool)
     ends[bases + lengths] = True
-    symbols = np.where(ends, 0, text.astype(np.int64) + 1)
-
-    ahead_by = lambda values, k: np.append(values[k:], np.zeros(min(k, len(values)), np.int64))
-    rank = sum(ahead_by(symbols, k) * 257 ** (6 - k) for k in range(7))
-    rank, width = np.unique(rank, return_inverse=True)[1], 7
+    symbols = np.append(np.where(ends, 0, text.astype(np.int64) + 1), np.zeros(3 * MIN_BYTES, np.int64))
+    left = np.repeat(bases + lengths, lengths + 1) - np.arange(len(text))  # bytes up to the end of the piece
+
+    key = sum(symbols[k : k + len(text)] * 257 ** (6 - k) for k in range(7))
+    suffixes, width = np.argsort(key), 7
+    begins = np.append(True, np.diff(key[suffixes]) != 0)  # where suffixes with other first bytes begin
+    times = 3 if len(text) ** 3 < 1 << 63 else 2  # as many ranks as fit into one number
+    rank = np.zeros(len(symbols), np.int64)
     while width < MIN_BYTES:  # suffixes sorted by their first 7, 21, 63 bytes, or 7, 14, ...
-        n = int(rank.max()) + 1
-        times = 3 if n**3 < 1 << 63 else 2  # as many ranks as fit into one number
-        rank = sum(ahead_by(rank, k * width) * n ** (times - 1 - k) for k in range(times))
-        rank = np.unique(rank, return_inverse=True)[1]
+        known, settled = width, np.append(begins, True)
+        rank[suffixes] = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+        open_places = np.flatnonzero(~(begins & settled[1:]) & (left[suffixes] >= width))  # neither unique nor ended
+        own = suffixes[open_places]
+        key = sum(rank[own + k * width] * len(text) ** (times - 1 - k) for k in range(times))
+        order = np.argsort(key)
+        suffixes[open_places] = own[order]
+        begins[open_places] = np.append(True, np.diff(key[order]) != 0)[: len(own)]
         width *= times
-    suffixes = np.argsort(rank, kind="stable")
-    place = np.empty(len(text), np.int64)
+    place = np.empty(len(text), np.int32)
     place[suffixes] = np.arange(len(text))
     transform, back = symbols[suffixes - 1].astype(np.uint16), place[suffixes - 1]
 
-    settled = np.zeros(len(text) + 1, bool)
-    settled[0] = True
-    rows, interval = np.arange(len(text)), np.zeros(len(text), np.int64)
-    for length in range(MIN_BYTES):
-        if length:
-            inside = transform[rows] > 0  # no string spans two pieces
-            rows, interval = rows[inside], interval[inside]
+    # the last but one sorting has settled all prefixes shorter than its width, so the strings begin with that length
+    rows = np.flatnonzero(left[suffixes] >= known).astype(np.int32)
+    interval = rank[suffixes[rows]]
+    for _ in range(known, MIN_BYTES):
+        inside = transform[rows] > 0  # no string spans two pieces
+        rows, interval = rows[inside], interval[inside]
         if not len(rows):
             break
         order = np.argsort(transform[rows], kind="stable")  # intervals stay together and in order
@@ -108,7 +118,8 @@ def equal_stretches(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ends = np.maximum.reduceat(reached, np.flatnonzero(first)) + 1
         fresh = ~settled[ends]
         settled[ends] = True
-        rows, interval = reached[fresh[name]], name[fresh[name]]
+        chosen = fresh[name]
+        rows, interval = reached[chosen], name[chosen]
 
     classes = np.cumsum(settled[:-1])[place]
     n = lengths - MIN_BYTES + 1
@@ -207,7 +218,8 @@ def repeated_spans(texts: DataFrame, n_places: int) -> DataFrame:
             if shared.is_valid:
                 text = text.as_py()
                 anchors, starts, ends = cut_pieces(text, n_places)
-                chosen = np.isin(anchors, shared.values.to_numpy())
+                own = np.sort(shared.values.to_numpy())
+                chosen = own[np.searchsorted(own[:-1], anchors)] == anchors
                 for anchor, start, end in zip(*(x[chosen].tolist() for x in (anchors, starts, ends))):
                     yield doc_id, anchor, turn << 32 | start, text[start:end]
 

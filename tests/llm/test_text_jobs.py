@@ -119,6 +119,20 @@ def test_repeats_match_brute_force(docs):
     assert got == want
 
 
+def test_equal_stretches_share_a_class():
+    """Pieces of few different letters, so that prefixes of every length repeat; made up for this test."""
+    rng = random.Random(5)
+    for letters in (1, 2, 3, 200) * 25:
+        base = bytes(rng.choices(range(letters), k=120))
+        pieces = {base[at : at + rng.randint(50, 120)] for at in rng.choices(range(70), k=8)}
+        pieces |= {piece[:30] + b"x" + piece[30:] for piece in sorted(pieces)[:3]}
+        joined = b"\0".join(sorted(pieces)) + b"\0"
+        starts, classes = passages.equal_stretches(sorted(pieces))
+        found = set(zip(classes.tolist(), (joined[at : at + 50] for at in starts.tolist())))
+        assert len(starts) == sum(len(piece) - 49 for piece in pieces)
+        assert len(found) == len({name for name, _ in found}) == len({stretch for _, stretch in found})
+
+
 def test_a_passage_that_all_documents_share_stays_in_the_first_alone(spark):
     shared = "one passage that stands in every single document of this small corpus. "
     rows = [(k, f"{k:09d} {shared}{k * 7919:09d}") for k in range(200)]
